@@ -116,3 +116,20 @@ def approx_coordinate_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     )
     long = silver.select("country", F.inline(values)).where(F.col("v").isNotNull() & (F.col("v") != 0.0))
     return sketches.approx_quantiles(long, ["country", "axis"], "v")
+
+
+def brewery_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the type of current breweries whose type is missing or unknown.
+
+    The model learns from the current breweries with a known type. Returns id,
+    name, country, state, city, the recorded type, predicted_type and confidence.
+    """
+    from malthouse.operators import classify
+
+    current = current_state(spark, tables_dir)
+    missing = classify.type_is_missing(F.col("brewery_type"))
+    model = classify.train_type_model(current.where(~missing))
+    todo = current.where(missing).select("id", "name", "country", "state", "city", F.col("brewery_type").alias("recorded_type"))
+    return classify.predict_types(model, todo).select(
+        "id", "name", "country", "state", "city", "recorded_type", "predicted_type", F.col("confidence").cast("double")
+    )
