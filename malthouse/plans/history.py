@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from malthouse.contract import GOLD_KEYS, SILVER_FIELDS, SILVER_SCHEMA
+from malthouse.contract import GOLD_KEYS, RAW_FIELDS, SILVER_FIELDS, SILVER_SCHEMA
 from malthouse.operators import history as ops
 from malthouse.operators import silver as silver_ops
+from malthouse.plans.sql_fragments import CLEAN_SELECT_SQL, CURRENT_ROWS_SQL, DAYS_SQL, PAYLOAD_DAYS_SQL, PAYLOAD_SQL
 from malthouse.sources.current_table import VersionedTable
 from malthouse.sources.tables import load_table
 from malthouse.workspace import new_workdir
@@ -119,3 +120,85 @@ def gold_change_between_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("d") == F.lit(last)).cast("int").alias("count_last"),
     )
     return counts.withColumn("delta", F.col("count_last") - F.col("count_first")).where(F.col("delta") != 0)
+
+
+# Reference SQL (DuckDB, input tables as views) restating what each query returns.
+_ALL_BRONZE = ", ".join([*RAW_FIELDS, "ingest_date", "source_file", "record_index", "landed_at"])
+DAILY_SNAPSHOT_STATS_SQL = (
+    "SELECT ingest_date, count(*) AS n_rows, count(DISTINCT id) AS n_ids, "
+    f"count(*) - count(DISTINCT ({_ALL_BRONZE})) AS exact_repeats, count(*) FILTER (WHERE id IS NULL) AS null_ids, "
+    "count(DISTINCT source_file) AS n_files FROM brewery_snapshots GROUP BY ingest_date"
+)
+SNAPSHOT_CHANGES_SQL = f"""
+WITH p AS ({PAYLOAD_DAYS_SQL}), days AS ({DAYS_SQL}),
+cur AS (SELECT p.id, days.d, p.p FROM p JOIN days ON p.d = days.d WHERE days.prev IS NOT NULL),
+prv AS (SELECT p.id, days.d, p.p FROM p JOIN days ON p.d = days.prev),
+u AS (
+  SELECT coalesce(c.id, v.id) AS id, coalesce(c.d, v.d) AS d, c.id IS NOT NULL AS in_c, v.id IS NOT NULL AS in_v
+  FROM cur c FULL JOIN prv v ON c.id = v.id AND c.d = v.d AND c.p IS NOT DISTINCT FROM v.p
+)
+SELECT d AS ingest_date, id,
+  CASE WHEN NOT bool_or(in_v) THEN 'added' WHEN NOT bool_or(in_c) THEN 'removed' ELSE 'changed' END AS change
+FROM u GROUP BY d, id HAVING NOT bool_and(in_c AND in_v)
+"""
+FIRST_AND_LAST_SEEN_SQL = (
+    "SELECT id, min(ingest_date) AS first_seen, max(ingest_date) AS last_seen, "
+    "CAST(count(DISTINCT ingest_date) AS INTEGER) AS days_listed, "
+    "max(ingest_date) = (SELECT max(ingest_date) FROM brewery_snapshots) AS listed_last_day "
+    "FROM brewery_snapshots WHERE id IS NOT NULL GROUP BY id"
+)
+_FIELD_DIFFS = ", ".join(f"CASE WHEN cur.{f} IS DISTINCT FROM old.{f} THEN '{f}' END" for f in RAW_FIELDS)
+FIELD_CHANGE_COUNTS_SQL = f"""
+WITH p AS ({PAYLOAD_DAYS_SQL}), days AS ({DAYS_SQL}),
+single AS (SELECT id, d, any_value(p) AS p FROM p GROUP BY id, d HAVING count(*) = 1),
+pairs AS (
+  SELECT c.d, c.p AS cur, v.p AS old FROM single c JOIN days ON c.d = days.d JOIN single v ON v.id = c.id AND v.d = days.prev
+)
+SELECT d AS ingest_date, field, count(*) AS n_ids
+FROM (SELECT d, unnest([{_FIELD_DIFFS}]) AS field FROM pairs) WHERE field IS NOT NULL GROUP BY ALL
+"""
+BREWERY_HISTORY_SCD2_SQL = f"""
+WITH dp AS (
+  SELECT id, ingest_date, arg_max({PAYLOAD_SQL}, (source_file, record_index)) AS p
+  FROM brewery_snapshots WHERE id IS NOT NULL GROUP BY id, ingest_date
+),
+f AS (SELECT *, lag(p) OVER (PARTITION BY id ORDER BY ingest_date) AS prev FROM dp),
+s AS (SELECT * FROM f WHERE prev IS NULL OR prev IS DISTINCT FROM p)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, ingest_date AS valid_from,
+  lead(ingest_date) OVER w AS valid_to, lead(ingest_date) OVER w IS NULL AS is_current,
+  p.name, p.brewery_type, p.address_1, p.city, p.state, p.country, p.phone, p.website_url
+FROM s WINDOW w AS (PARTITION BY id ORDER BY ingest_date)
+"""
+CONFLICTING_ID_PAYLOADS_SQL = (
+    f"SELECT ingest_date, id, CAST(count(DISTINCT {PAYLOAD_SQL}) AS INTEGER) AS n_payloads, "
+    "CAST(count(*) AS INTEGER) AS n_rows FROM brewery_snapshots WHERE id IS NOT NULL GROUP BY ingest_date, id "
+    f"HAVING count(DISTINCT {PAYLOAD_SQL}) >= 2"
+)
+LATE_LANDED_BATCHES_SQL = """
+SELECT source_file, ingest_date, first_landed, CAST(date_diff('day', ingest_date, landed_day) AS INTEGER) AS days_late, n_rows
+FROM (
+  SELECT source_file, ingest_date, min(landed_at) AS first_landed, CAST(timezone('UTC', min(landed_at)) AS DATE) AS landed_day,
+    count(*) AS n_rows
+  FROM brewery_snapshots GROUP BY source_file, ingest_date
+) WHERE landed_day > ingest_date
+"""
+SILVER_CURRENT_UPSERT_SQL = CURRENT_ROWS_SQL
+DUPLICATE_ROWS_REMOVED_SQL = f"""
+SELECT country, sum(c)::BIGINT AS bronze_rows, count(*)::BIGINT AS silver_rows, (sum(c) - count(*))::BIGINT AS removed
+FROM (SELECT {", ".join(SILVER_FIELDS)}, count(*) AS c FROM (SELECT {CLEAN_SELECT_SQL} FROM brewery_snapshots) GROUP BY ALL)
+GROUP BY country
+"""
+GOLD_CHANGE_BETWEEN_DAYS_SQL = f"""
+WITH b AS (SELECT min(ingest_date) AS a, max(ingest_date) AS z FROM brewery_snapshots),
+r AS (
+  SELECT DISTINCT ingest_date AS d, {CLEAN_SELECT_SQL}
+  FROM brewery_snapshots WHERE ingest_date IN ((SELECT a FROM b), (SELECT z FROM b))
+),
+c AS (
+  SELECT brewery_type, country, state, city,
+    CAST(count(*) FILTER (WHERE d = (SELECT a FROM b)) AS INTEGER) AS count_first,
+    CAST(count(*) FILTER (WHERE d = (SELECT z FROM b)) AS INTEGER) AS count_last
+  FROM r GROUP BY ALL
+)
+SELECT *, count_last - count_first AS delta FROM c WHERE count_last <> count_first
+"""

@@ -17,6 +17,7 @@ from malthouse.contract import GOLD_COUNT, GOLD_KEYS, GOLD_SCHEMA, SILVER_FIELDS
 from malthouse.operators import gold as gold_ops
 from malthouse.operators import silver as silver_ops
 from malthouse.operators import summary
+from malthouse.plans.sql_fragments import BRONZE_COLUMN_TYPES, GOLD_ROWS_SQL, SILVER_ROWS_SQL, STAMP_SQL, profile_sql
 from malthouse.sources.tables import ensure_table, load_table, overwrite_table, read_table, write_partitioned
 from malthouse.workspace import new_workdir
 
@@ -132,3 +133,39 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     order = summary.ascending([*SILVER_FIELDS, SILVER_STAMP])
     top = summary.top_rows(silver, order, n, name="row_number")
     return top.select(F.col("row_number").cast("int"), *SILVER_FIELDS, SILVER_STAMP)
+
+
+# Reference SQL (DuckDB, input tables as views) restating what each query returns.
+_SILVER_AS_READ = ", ".join("NULLIF(country, '') AS country" if f == "country" else f for f in SILVER_FIELDS)
+BRONZE_TO_SILVER_SQL = f"SELECT {_SILVER_AS_READ}, {STAMP_SQL} AS last_updated_silver FROM ({SILVER_ROWS_SQL})"
+SILVER_TO_GOLD_SQL = f"SELECT *, {STAMP_SQL} AS last_updated_gold FROM ({GOLD_ROWS_SQL})"
+MEASURE_TOTAL_SQL = f"SELECT CAST(coalesce(sum(breweries_count), 0) AS BIGINT) AS total_breweries FROM ({GOLD_ROWS_SQL})"
+TABLE_SHAPE_SQL = (
+    "SELECT 'bronze' AS layer, count(*) AS n_rows, 20 AS n_columns FROM brewery_snapshots "
+    f"UNION ALL SELECT 'silver', count(*), 16 FROM ({SILVER_ROWS_SQL}) "
+    f"UNION ALL SELECT 'gold', count(*), 6 FROM ({GOLD_ROWS_SQL})"
+)
+_SILVER_TYPES = [(f, "double" if f in ("longitude", "latitude") else "string") for f in SILVER_FIELDS] + [
+    ("last_updated_silver", "timestamp")
+]
+_GOLD_TYPES = [("brewery_type", "string"), ("country", "string"), ("state", "string"), ("city", "string"),
+               ("breweries_count", "int"), ("last_updated_gold", "timestamp")]
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    [
+        profile_sql("bronze", "brewery_snapshots", BRONZE_COLUMN_TYPES),
+        profile_sql("silver", f"(SELECT *, {STAMP_SQL} AS last_updated_silver FROM ({SILVER_ROWS_SQL}))", _SILVER_TYPES),
+        profile_sql("gold", f"(SELECT *, {STAMP_SQL} AS last_updated_gold FROM ({GOLD_ROWS_SQL}))", _GOLD_TYPES),
+    ]
+)
+_GOLD_ORDER_SQL = "breweries_count DESC, brewery_type ASC NULLS LAST, country ASC NULLS LAST, state ASC NULLS LAST, city ASC NULLS LAST"
+SORT_DESC_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY {_GOLD_ORDER_SQL}) AS BIGINT) AS rank, brewery_type, country, state, city, "
+    f"breweries_count FROM ({GOLD_ROWS_SQL})"
+)
+TOP_K_SQL = f"SELECT * FROM ({SORT_DESC_SQL}) WHERE rank <= 10"
+PREVIEW_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in [*SILVER_FIELDS, "last_updated_silver"])
+    + f") AS INTEGER) AS row_number, * FROM (SELECT *, {STAMP_SQL} AS last_updated_silver FROM ({SILVER_ROWS_SQL})) "
+    "QUALIFY row_number <= 5"
+)
