@@ -73,3 +73,73 @@ DAYS_SQL = (
     "WHERE ingest_date IS NOT NULL)"
 )
 PAYLOAD_DAYS_SQL = f"SELECT DISTINCT id, ingest_date AS d, {PAYLOAD_SQL} AS p FROM brewery_snapshots WHERE id IS NOT NULL"
+
+
+def json_kind_sql(x: str) -> str:
+    """The JSON type of a DuckDB JSON value: string, number, boolean, null, object, array."""
+    t = f"json_type({x})"
+    return (
+        f"(CASE WHEN {t} IS NULL THEN NULL WHEN {t} = 'OBJECT' THEN 'object' WHEN {t} = 'ARRAY' THEN 'array' "
+        f"WHEN {t} = 'VARCHAR' THEN 'string' WHEN {t} = 'BOOLEAN' THEN 'boolean' WHEN {t} = 'NULL' THEN 'null' "
+        "ELSE 'number' END)"
+    )
+
+
+def json_array_len_sql(x: str) -> str:
+    """Elements of a text that is a JSON array, else NULL."""
+    return f"(CASE WHEN json_valid({x}) AND json_type({x}) = 'ARRAY' THEN json_array_length({x}) END)"
+
+
+def announced_total_sql(body: str) -> str:
+    """`total` of a count response as BIGINT: an integral number or a base-10 numeric string."""
+    t = f"json_type({body}, '$.total')"
+    num = f"TRY_CAST(json_extract({body}, '$.total') AS DOUBLE)"
+    s = f"trim(json_extract_string({body}, '$.total'))"
+    return (
+        f"(CASE WHEN NOT json_valid({body}) OR json_type({body}) <> 'OBJECT' THEN NULL "
+        f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CASE WHEN {num} = floor({num}) THEN CAST({num} AS BIGINT) END "
+        f"WHEN {t} = 'VARCHAR' THEN CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT) END END)"
+    )
+
+
+ELEMENTS_SQL = (
+    "SELECT file_name, feed, ingest_date, modified_at, unnest(els) AS e, "
+    "CAST(unnest(generate_series(0, len(els) - 1)) AS INTEGER) AS record_index "
+    "FROM (SELECT *, json_extract(content, '$[*]') AS els FROM landed_files "
+    "WHERE json_valid(content) AND json_type(content) = 'ARRAY')"
+)
+
+def last_value_sql(e: str, key: str) -> str:
+    """The JSON value of an object key; when the key repeats, its last value. NULL if absent."""
+    return f"(list_filter(list_zip(json_keys({e}), json_extract({e}, '$.*')), lambda kv: kv[1] = {key})[-1][2])"
+
+
+_FIELD_VALUE = last_value_sql("el.e", "r.field")
+FIELD_CHECKS_SQL = (
+    "SELECT el.file_name, el.feed, el.ingest_date, el.record_index, el.e, r.field, r.position, r.json_type, r.nullable, "
+    f"{_FIELD_VALUE} AS v, {json_kind_sql(_FIELD_VALUE)} AS vk "
+    f"FROM ({ELEMENTS_SQL}) el, field_rules r WHERE json_type(el.e) = 'OBJECT'"
+)
+
+FINDINGS_SQL = f"""
+SELECT file_name, feed, ingest_date, record_index, field, rule, json_type AS expected,
+  CASE rule WHEN 'missing_key' THEN NULL WHEN 'null_value' THEN 'null' ELSE vk END AS actual
+FROM (
+  SELECT *, CASE WHEN vk IS NULL THEN 'missing_key' WHEN vk = 'null' AND NOT nullable THEN 'null_value'
+    WHEN vk <> json_type AND vk <> 'null' THEN 'wrong_type' END AS rule
+  FROM ({FIELD_CHECKS_SQL})
+) WHERE rule IS NOT NULL
+UNION ALL
+SELECT file_name, feed, ingest_date, record_index, NULL, 'not_an_object', 'object', {json_kind_sql('e')}
+FROM ({ELEMENTS_SQL}) WHERE json_type(e) <> 'OBJECT'
+UNION ALL
+SELECT file_name, feed, ingest_date, NULL, NULL, 'malformed_file', NULL,
+  CASE WHEN json_valid(content) THEN {json_kind_sql('content')} END
+FROM landed_files WHERE NOT json_valid(content) OR json_type(content) <> 'ARRAY'
+"""
+
+LATEST_TOTALS_SQL = f"""
+SELECT feed, run_date AS ingest_date, arg_max(total, (requested_at, run_id)) AS expected
+FROM (SELECT *, {announced_total_sql('meta_body')} AS total FROM fetch_runs WHERE status = 200)
+WHERE total IS NOT NULL GROUP BY feed, run_date
+"""
