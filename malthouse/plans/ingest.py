@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from malthouse.operators import fetch as ops
+from malthouse.plans.sql_fragments import announced_total_sql, is_json_array_sql, json_array_len_sql, last_value_sql
 from malthouse.sources.tables import load_table
 from malthouse.workspace import new_workdir
 
@@ -74,3 +75,59 @@ def source_to_bronze(spark: SparkSession, tables_dir: str, out_dir: str | None =
     land_batches(records, f"{out}/bronze")
     report.write.mode("overwrite").parquet(f"{out}/report")
     return records
+
+
+# Reference SQL (DuckDB, input tables as views) restating what each query returns.
+_RUNS_SQL = f"""
+SELECT f.run_id, f.feed, f.run_date, f.requested_at, f.total, CAST(coalesce(p.pp, 100) AS INTEGER) AS per_page
+FROM (SELECT *, {announced_total_sql('meta_body')} AS total FROM fetch_runs WHERE status = 200) f
+LEFT JOIN (SELECT run_id, min(per_page) AS pp FROM page_responses GROUP BY run_id) p USING (run_id)
+WHERE f.total IS NOT NULL
+"""
+_ARRAY_RESPONSES_SQL = (
+    "SELECT *, json_array_length(body) AS n FROM page_responses "
+    f"WHERE status = 200 AND {is_json_array_sql('body')}"
+)
+_PLANNED_SQL = (
+    "SELECT *, CAST(unnest(generate_series(1, CAST(greatest(ceil(total / per_page), 0) AS BIGINT))) AS INTEGER) AS page "
+    f"FROM ({_RUNS_SQL})"
+)
+PAGE_PLAN_SQL = f"""
+SELECT p.run_id, p.page, p.per_page, p.total,
+  EXISTS (SELECT 1 FROM ({_ARRAY_RESPONSES_SQL}) a WHERE a.run_id = p.run_id AND a.page = p.page) AS received
+FROM ({_PLANNED_SQL}) p
+"""
+BAD_PAGE_RESPONSES_SQL = f"""
+SELECT page_id, run_id, page, problem, n_elements FROM (
+  SELECT r.page_id, r.run_id, r.page, CAST(r.n AS INTEGER) AS n_elements,
+    CASE WHEN r.status <> 200 THEN 'bad_status'
+      WHEN NOT r.is_array THEN 'not_an_array'
+      WHEN r.n < r.per_page AND r.page < ceil(k.total / k.per_page) THEN 'short_page'
+      WHEN r.n = 0 THEN 'empty_page' END AS problem
+  FROM (
+    SELECT *, status = 200 AND {is_json_array_sql('body')} AS is_array, {json_array_len_sql('body')} AS n
+    FROM page_responses
+  ) r LEFT JOIN ({_RUNS_SQL}) k USING (run_id)
+) WHERE problem IS NOT NULL
+"""
+_USED_SQL = (
+    "SELECT run_id, page, arg_max(body, (requested_at, page_id)) AS body, arg_max(n, (requested_at, page_id)) AS n "
+    f"FROM ({_ARRAY_RESPONSES_SQL}) GROUP BY run_id, page"
+)
+FETCH_RECONCILIATION_SQL = f"""
+SELECT r.run_id, r.feed, r.run_date, r.total, CAST(coalesce(s.delivered, 0) AS BIGINT) AS delivered,
+  CAST(coalesce(s.missing_pages, 0) AS INTEGER) AS missing_pages,
+  coalesce(s.missing_pages, 0) = 0 AND coalesce(s.delivered, 0) = r.total AS complete
+FROM ({_RUNS_SQL}) r LEFT JOIN (
+  SELECT p.run_id, sum(u.n) AS delivered, count(*) FILTER (WHERE u.n IS NULL) AS missing_pages
+  FROM ({_PLANNED_SQL}) p LEFT JOIN ({_USED_SQL}) u USING (run_id, page) GROUP BY p.run_id
+) s USING (run_id)
+"""
+PAGE_OVERLAP_RECORDS_SQL = f"""
+SELECT run_id, id, CAST(count(*) AS INTEGER) AS n_copies, list_sort(list(DISTINCT page)) AS pages FROM (
+  SELECT run_id, page, json_extract_string({last_value_sql('e', "'id'")}, '$') AS id,
+    json_type({last_value_sql('e', "'id'")}) AS t
+  FROM (SELECT run_id, page, unnest(json_extract(body, '$[*]')) AS e FROM ({_USED_SQL}))
+  WHERE json_type(e) = 'OBJECT'
+) WHERE t = 'VARCHAR' GROUP BY run_id, id HAVING count(*) > 1
+"""

@@ -85,9 +85,14 @@ def json_kind_sql(x: str) -> str:
     )
 
 
+def is_json_array_sql(x: str) -> str:
+    """True when a text is valid JSON whose top level is an array (never NULL)."""
+    return f"coalesce(CASE WHEN json_valid({x}) THEN json_type({x}) = 'ARRAY' END, false)"
+
+
 def json_array_len_sql(x: str) -> str:
     """Elements of a text that is a JSON array, else NULL."""
-    return f"(CASE WHEN json_valid({x}) AND json_type({x}) = 'ARRAY' THEN json_array_length({x}) END)"
+    return f"(CASE WHEN {is_json_array_sql(x)} THEN json_array_length({x}) END)"
 
 
 def announced_total_sql(body: str) -> str:
@@ -96,7 +101,7 @@ def announced_total_sql(body: str) -> str:
     num = f"TRY_CAST(json_extract({body}, '$.total') AS DOUBLE)"
     s = f"trim(json_extract_string({body}, '$.total'))"
     return (
-        f"(CASE WHEN NOT json_valid({body}) OR json_type({body}) <> 'OBJECT' THEN NULL "
+        f"(CASE WHEN NOT json_valid({body}) THEN NULL WHEN json_type({body}) <> 'OBJECT' THEN NULL "
         f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CASE WHEN {num} = floor({num}) THEN CAST({num} AS BIGINT) END "
         f"WHEN {t} = 'VARCHAR' THEN CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT) END END)"
     )
@@ -106,7 +111,7 @@ ELEMENTS_SQL = (
     "SELECT file_name, feed, ingest_date, modified_at, unnest(els) AS e, "
     "CAST(unnest(generate_series(0, len(els) - 1)) AS INTEGER) AS record_index "
     "FROM (SELECT *, json_extract(content, '$[*]') AS els FROM landed_files "
-    "WHERE json_valid(content) AND json_type(content) = 'ARRAY')"
+    f"WHERE {is_json_array_sql('content')})"
 )
 
 def last_value_sql(e: str, key: str) -> str:
@@ -135,7 +140,7 @@ FROM ({ELEMENTS_SQL}) WHERE json_type(e) <> 'OBJECT'
 UNION ALL
 SELECT file_name, feed, ingest_date, NULL, NULL, 'malformed_file', NULL,
   CASE WHEN json_valid(content) THEN {json_kind_sql('content')} END
-FROM landed_files WHERE NOT json_valid(content) OR json_type(content) <> 'ARRAY'
+FROM landed_files WHERE NOT {is_json_array_sql('content')}
 """
 
 LATEST_TOTALS_SQL = f"""
