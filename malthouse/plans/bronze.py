@@ -66,3 +66,7 @@ def json_scan_inferred(spark: SparkSession, tables_dir: str, glob: str = "*.json
     # Partition folders are named file_name=<escaped name>; escaping keeps letters,
     # digits and dots, so a name glob such as *.json matches the folder names.
     return spark.read.option("basePath", target).json(f"{target}/file_name={glob}", multiLine=True)
+
+
+# Reference SQL (DuckDB, input tables as views): the table written for all dates.
+DATE_PARTITIONED_BRONZE_WRITE_SQL = "SELECT * FROM brewery_snapshots"

@@ -13,6 +13,7 @@ from malthouse.functions.cleaning import normalize_text
 from malthouse.operators import linkage, locations, sketches
 from malthouse.operators import silver as silver_ops
 from malthouse.plans.history import current_state
+from malthouse.plans.sql_fragments import CURRENT_ROWS_SQL, SILVER_ROWS_SQL, clean_text_sql, parse_coordinate_sql
 from malthouse.sources.tables import load_table
 
 
@@ -133,3 +134,80 @@ def brewery_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.predict_types(model, todo).select(
         "id", "name", "country", "state", "city", "recorded_type", "predicted_type", F.col("confidence").cast("double")
     )
+
+
+# Reference SQL (DuckDB, input tables as views) restating what each query returns.
+_AXES_SQL = [("latitude", 90.0), ("longitude", 180.0)]
+COORDINATE_CLEANING_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT {clean_text_sql('country')} AS country, '{a}' AS axis, count(*) AS n_rows,
+  count(*) FILTER (WHERE {a} IS NULL) AS null_raw, count(*) FILTER (WHERE contains({a}, ',')) AS comma,
+  count(*) FILTER (WHERE {a} IS NOT NULL AND {parse_coordinate_sql(a)} IS NULL) AS unparseable,
+  count(*) FILTER (WHERE isnan({parse_coordinate_sql(a)}) OR {parse_coordinate_sql(a)} < -{b} OR {parse_coordinate_sql(a)} > {b}) AS reset
+FROM brewery_snapshots GROUP BY 1"""
+    for a, b in _AXES_SQL
+)
+UNPARSEABLE_COORDINATES_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS axis, {a} AS raw_value, count(*) AS n_rows FROM brewery_snapshots "
+    f"WHERE {a} IS NOT NULL AND {parse_coordinate_sql(a)} IS NULL GROUP BY {a}"
+    for a, _ in _AXES_SQL
+)
+TEXT_NORMALIZATION_LOSS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw_value, {clean_text_sql(c)} AS cleaned, {clean_text_sql(c)} = '' AS emptied, "
+    f"count(*) AS n_rows FROM brewery_snapshots WHERE regexp_matches({c}, '[^a-zA-Z0-9 ]') GROUP BY {c}"
+    for c in ("city", "state", "country", "address_1", "street")
+)
+NORMALIZED_CITY_COLLISIONS_SQL = f"""
+SELECT {clean_text_sql('country')} AS country, {clean_text_sql('state')} AS state, {clean_text_sql('city')} AS city,
+  list_sort(list(DISTINCT city)) AS spellings, count(*) AS n_rows
+FROM brewery_snapshots WHERE city IS NOT NULL GROUP BY 1, 2, 3 HAVING count(DISTINCT city) >= 2
+"""
+COLOCATED_BREWERIES_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT street, postal_code, city, id FROM ({SILVER_ROWS_SQL})
+  WHERE id IS NOT NULL AND coalesce(street, '') <> '' AND coalesce(postal_code, '') <> '' AND coalesce(city, '') <> ''
+)
+SELECT a.id AS id_a, b.id AS id_b, min((a.street, a.postal_code, a.city)) AS s
+FROM k a JOIN k b USING (street, postal_code, city) WHERE a.id < b.id GROUP BY a.id, b.id
+"""
+COLOCATED_BREWERIES_SQL = f"SELECT id_a, id_b, s[1] AS street, s[2] AS postal_code, s[3] AS city FROM ({COLOCATED_BREWERIES_SQL})"
+SILVER_PARTITION_SIZES_SQL = (
+    f"SELECT country, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share FROM ({SILVER_ROWS_SQL}) GROUP BY country"
+)
+COUNT_ROLLUP_COUNTRY_STATE_SQL = f"""
+SELECT CASE grouping(country, state) WHEN 0 THEN 'state' WHEN 1 THEN 'country' ELSE 'all' END AS level,
+  country, state, count(*) AS n_rows, count(DISTINCT id) AS n_ids
+FROM ({SILVER_ROWS_SQL}) GROUP BY ROLLUP (country, state)
+"""
+TOP_CITIES_PER_COUNTRY_SQL = f"""
+SELECT country, CAST(rank AS INTEGER) AS rank, city, n_ids FROM (
+  SELECT country, city, count(DISTINCT id) AS n_ids,
+    row_number() OVER (PARTITION BY country ORDER BY count(DISTINCT id) DESC, city ASC) AS rank
+  FROM ({SILVER_ROWS_SQL}) WHERE id IS NOT NULL AND country IS NOT NULL AND city IS NOT NULL GROUP BY country, city
+) WHERE rank <= 3
+"""
+TYPE_SHARE_BY_COUNTRY_SQL = (
+    "SELECT country, brewery_type, count(*) AS n_ids, count(*) / sum(count(*)) OVER (PARTITION BY country) AS share "
+    f"FROM ({CURRENT_ROWS_SQL}) GROUP BY country, brewery_type"
+)
+COUNTRY_BOUNDING_BOXES_SQL = f"""
+SELECT country, count(*) AS n_ids, count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS missing,
+  count(*) FILTER (WHERE latitude = 0.0 OR longitude = 0.0) AS zeroed,
+  min(latitude) FILTER (WHERE latitude <> 0.0) AS min_lat, max(latitude) FILTER (WHERE latitude <> 0.0) AS max_lat,
+  min(longitude) FILTER (WHERE longitude <> 0.0) AS min_lon, max(longitude) FILTER (WHERE longitude <> 0.0) AS max_lon
+FROM ({CURRENT_ROWS_SQL}) GROUP BY country
+"""
+MISSING_COORDINATE_ESTIMATES_SQL = f"""
+WITH c AS ({CURRENT_ROWS_SQL}),
+good AS (SELECT * FROM c WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0.0 AND longitude <> 0.0),
+need AS (SELECT * FROM c WHERE NOT (latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0.0 AND longitude <> 0.0)),
+p AS (SELECT country, state, city, postal_code, avg(latitude) AS la, avg(longitude) AS lo, count(*) AS n FROM good GROUP BY ALL),
+t AS (SELECT country, state, city, avg(latitude) AS la, avg(longitude) AS lo, count(*) AS n FROM good GROUP BY ALL)
+SELECT need.id, CASE WHEN p.n IS NOT NULL THEN 'postal' ELSE 'city' END AS level,
+  coalesce(p.la, t.la) AS est_latitude, coalesce(p.lo, t.lo) AS est_longitude, coalesce(p.n, t.n) AS n_used
+FROM need
+LEFT JOIN p ON need.country IS NOT DISTINCT FROM p.country AND need.state IS NOT DISTINCT FROM p.state
+  AND need.city IS NOT DISTINCT FROM p.city AND need.postal_code IS NOT DISTINCT FROM p.postal_code
+LEFT JOIN t ON need.country IS NOT DISTINCT FROM t.country AND need.state IS NOT DISTINCT FROM t.state
+  AND need.city IS NOT DISTINCT FROM t.city
+WHERE p.n IS NOT NULL OR t.n IS NOT NULL
+"""

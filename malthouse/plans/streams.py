@@ -12,6 +12,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from malthouse.contract import BRONZE_SCHEMA, load_contract
+from malthouse.plans.quality import TYPE_VIOLATIONS_SQL
+from malthouse.plans.sql_fragments import GOLD_ROWS_SQL
 from malthouse.sources.tables import load_table
 from malthouse.streaming import jobs
 from malthouse.workspace import new_workdir
@@ -48,3 +50,17 @@ def streaming_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     files = jobs.stream_table(spark, tables_dir, "landed_files", landed.schema)
     contract = load_contract(load_table(spark, tables_dir, "field_rules"))
     return jobs.stream_file_validation(files, contract, f"{work}/findings", f"{work}/checkpoint")
+
+
+# Reference SQL (DuckDB, input tables as views) restating what each query returns
+# once its input has been processed. The streamed silver carries micro-batch
+# times, so it has none.
+STREAMING_GOLD_COUNTS_SQL = GOLD_ROWS_SQL
+STREAMING_LATE_CUTOFF_COUNTS_SQL = """
+SELECT ingest_date, count(*) FILTER (WHERE on_time) AS n_rows, count(*) FILTER (WHERE NOT on_time) AS dropped
+FROM (
+  SELECT ingest_date, timezone('UTC', landed_at) < CAST(ingest_date AS TIMESTAMP) + INTERVAL 2 DAY AS on_time
+  FROM brewery_snapshots
+) GROUP BY ingest_date HAVING count(*) FILTER (WHERE on_time) > 0
+"""
+STREAMING_FILE_VALIDATION_SQL = TYPE_VIOLATIONS_SQL
