@@ -112,18 +112,22 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.column_profile({"bronze": bronze, "silver": silver, "gold": gold})
 
 
-GOLD_ORDER = [F.col(GOLD_COUNT).desc()] + summary.ascending(GOLD_KEYS)
+def gold_order():
+    """Gold rows by count, largest first, then the keys ascending with nulls last."""
+    return [F.col(GOLD_COUNT).desc()] + summary.ascending(GOLD_KEYS)
+
+
 GOLD_LISTING = ["rank", *GOLD_KEYS, GOLD_COUNT]
 
 
 def sort_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every gold row, ranked by count (largest first), ties by the keys ascending, nulls last."""
-    return summary.global_rank(_gold_in_memory(spark, tables_dir), GOLD_ORDER).select(*GOLD_LISTING)
+    return summary.global_rank(_gold_in_memory(spark, tables_dir), gold_order()).select(*GOLD_LISTING)
 
 
 def top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k largest gold groups, ranked as in sort_desc."""
-    return summary.top_rows(_gold_in_memory(spark, tables_dir), GOLD_ORDER, k).select(*GOLD_LISTING)
+    return summary.top_rows(_gold_in_memory(spark, tables_dir), gold_order(), k).select(*GOLD_LISTING)
 
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
