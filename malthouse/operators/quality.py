@@ -59,21 +59,48 @@ def element_findings(e: Column, index: Column, contract: Sequence[FieldRule]) ->
     return F.when(kind == "object", object_findings).otherwise(not_object)
 
 
-def file_findings(parsed: DataFrame, contract: Sequence[FieldRule]) -> Column:
-    """Every finding of one parsed file (columns doc, doc_kind), as one array column."""
+def element_rows(parsed: DataFrame, contract: Sequence[FieldRule], keep: Sequence[str]) -> DataFrame:
+    """One row per array element (one row for a malformed or empty file): the kept columns,
+    the file's n_records (0 unless a JSON array) and `findings`, that element's findings.
+
+    Elements are exploded first, so the checks run in an ordinary projection
+    that Spark compiles and in which repeated subexpressions are computed once.
+    """
+    # Per-file values are computed before the explode; an expression selected next
+    # to a generator would be evaluated once per element instead of once per file.
+    per_file = parsed.select(*keep, "doc_kind", elements_of(F.col("doc")).alias("elements")).withColumn(
+        "n_records", F.coalesce(F.array_size("elements"), F.lit(0)).cast("bigint")
+    )
+    rows = per_file.select(
+        *keep, "doc_kind", "n_records", F.posexplode_outer("elements").alias("record_index", "e")
+    )
     malformed = F.array(_finding(F.lit(None), F.lit(None), "malformed_file", None, F.col("doc_kind")))
-    per_element = F.flatten(
-        F.transform(elements_of(F.col("doc")), lambda e, i: element_findings(e, i, contract))
+    empty = F.array().cast(
+        "array<struct<record_index:int,field:string,rule:string,expected:string,actual:string>>"
+    )
+    per_element = element_findings(F.col("e"), F.col("record_index"), contract)
+    findings = (
+        F.when(F.col("doc_kind") != "array", malformed)
+        .when(F.col("doc_kind").isNull(), malformed)
+        .when(F.col("e").isNull() & F.col("record_index").isNull(), empty)
+        .otherwise(per_element)
     )
-    return F.when(F.col("doc_kind") == "array", per_element).otherwise(malformed)
+    return rows.select(*keep, "n_records", findings.alias("findings"))
+
+
+def findings_of(parsed: DataFrame, contract: Sequence[FieldRule], keep: Sequence[str] = ("file_name",)) -> DataFrame:
+    """One row per finding: the kept columns and (record_index, field, rule, expected, actual)."""
+    return element_rows(parsed, contract, keep).select(*keep, F.inline("findings"))
 
 
 def file_results(parsed: DataFrame, contract: Sequence[FieldRule], keep: Sequence[str]) -> DataFrame:
-    """One row per file: the kept columns, n_records (0 unless a JSON array) and its findings."""
-    return parsed.select(
-        *keep,
-        F.coalesce(F.array_size(elements_of(F.col("doc"))), F.lit(0)).cast("bigint").alias("n_records"),
-        file_findings(parsed, contract).alias("findings"),
+    """One row per file: the kept columns, n_records (0 unless a JSON array) and all its findings.
+
+    A file's elements are produced in one task, so partial aggregation reduces
+    them to one row per file before any shuffle.
+    """
+    return element_rows(parsed, contract, keep).groupBy(*keep).agg(
+        F.max("n_records").alias("n_records"), F.flatten(F.collect_list("findings")).alias("findings")
     )
 
 

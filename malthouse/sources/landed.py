@@ -5,18 +5,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from malthouse.functions.jsonkind import json_kind, parse_json_document
+from malthouse.functions.jsonkind import parse_json_document
 
 ELEMENTS = "array<variant>"
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread file rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    A file table of few large rows may arrive as a single Parquet row group, which
+    would leave one task to parse every file. A large table already has many
+    splits and is left as it is, so no shuffle is added at scale.
+    """
+    if files.isStreaming:
+        return files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
     """Add `doc` (the file parsed as one JSON value, NULL if invalid) and `doc_kind`.
 
-    A repeated key inside an object keeps its last value.
+    A repeated key inside an object keeps its last value. Parsing is CPU work,
+    so few large file rows are first spread over the cores.
     """
+    files = spread(files)
     doc = parse_json_document(files.sparkSession, content)
-    return files.withColumn("doc", doc).withColumn("doc_kind", json_kind(F.col("doc")))
+    return files.withColumn("doc", doc).withColumn("doc_kind", document_kind(F.col(content), F.col("doc")))
+
+
+# The JSON type of a valid document, by the first character after leading white space.
+_FIRST_CHAR_KINDS = {"[": "array", "{": "object", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+
+
+def document_kind(text: Column, doc: Column) -> Column:
+    """The JSON type of a whole parsed document (NULL when it is not valid JSON).
+
+    Read from the text's first significant character, which costs the same for
+    a document of any size (the schema of a large array would not).
+    """
+    first = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
+    expr = None
+    for ch, name in _FIRST_CHAR_KINDS.items():
+        expr = F.when(first == ch, name) if expr is None else expr.when(first == ch, name)
+    return F.when(doc.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise("number"))
 
 
 def elements_of(doc: Column) -> Column:

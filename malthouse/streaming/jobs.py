@@ -175,8 +175,7 @@ def stream_file_validation(files: DataFrame, contract, out_path: str, checkpoint
     Parquet sink whose commit log records every micro-batch, so a restart neither
     skips nor repeats a file.
     """
-    results = q.file_results(parse_files(files), contract, ["file_name"])
-    findings = q.findings_rows(results)
+    findings = q.findings_of(parse_files(files), contract)
     _run(
         findings.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
