@@ -131,3 +131,21 @@ SELECT run_id, id, CAST(count(*) AS INTEGER) AS n_copies, list_sort(list(DISTINC
   WHERE json_type(e) = 'OBJECT'
 ) WHERE t = 'VARCHAR' GROUP BY run_id, id HAVING count(*) > 1
 """
+
+
+def paged_records(spark: SparkSession, url: str, per_page: int = 100, total: int | None = None, batch_size: int = 1000) -> DataFrame:
+    """Read a paged directory service through the paged_directory source and number its records.
+
+    Returns (page, position, per_page, record, ordinal, batch) with
+    ordinal = (page - 1) * per_page + position and batch = ordinal div batch_size + 1,
+    ready for land_batches.
+    """
+    from malthouse.sources.paged import register
+
+    register(spark)
+    reader = spark.read.format("paged_directory").option("url", url).option("per_page", per_page)
+    if total is not None:
+        reader = reader.option("total", total)
+    rows = reader.load()
+    ordinal = (F.col("page") - 1).cast("bigint") * F.col("per_page") + F.col("position")
+    return rows.withColumn("ordinal", ordinal).withColumn("batch", (F.floor(ordinal / batch_size) + 1).cast("int"))
