@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from malthouse.workspace import checkpoint_root
+
 # HyperLogLog++ relative standard deviation for distinct counts.
 DISTINCT_RSD = 0.01
 # Percentile sketch accuracy: rank error at most 1/accuracy of the group size.
@@ -37,22 +39,42 @@ def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
 
 
 def heavy_hitters(df: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Misra-Gries summaries of `column`, one per partition, merged by summing.
+    """Misra-Gries summaries of `column`, one per task, in a single pass over the rows.
 
     Each task keeps at most `capacity` counters while it reads its rows in Arrow
     batches; a counter underestimates its value's count by at most n / (capacity
-    + 1), where n is the task's row count, so the merged estimates are within
-    N / (capacity + 1) of the exact counts for N rows in all. NULLs are skipped.
-    Returns (value, estimate) with one row per surviving value.
+    + 1), n being the task's row count, so summed estimates are within N /
+    (capacity + 1) of the exact counts for N rows in all. NULLs are skipped.
+    Returns the unmerged summaries (value, estimate) plus, per task, one row with
+    a NULL value whose estimate is the task's exact row count.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
-            counts = batch[column].dropna().value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
+            values = batch[column].dropna()
+            rows += len(values)
+            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
             summary = _misra_gries(summary, capacity)
-        yield pd.DataFrame({"value": summary.index.astype(str), "estimate": summary.values.astype("int64")})
+        out = pd.DataFrame({"value": summary.index.astype(str), "estimate": summary.values.astype("int64")})
+        yield pd.concat([out, pd.DataFrame({"value": [None], "estimate": [rows]})], ignore_index=True)
+
+    return df.select(column).mapInPandas(summarise, "value string, estimate long")
+
 
-    partial = df.select(column).mapInPandas(summarise, "value string, estimate long")
-    return partial.groupBy("value").agg(F.sum("estimate").alias("estimate"))
+def top_heavy_hitters(df: DataFrame, column: str, k: int, capacity: int, min_share: float) -> DataFrame:
+    """The k values with the largest merged Misra-Gries estimates above min_share of all rows.
+
+    The data is read once; the per-task summaries (bounded by capacity per task)
+    are checkpointed and both the total and the merged estimates come from them.
+    """
+    checkpoint_root(df.sparkSession)
+    partial = heavy_hitters(df, column, capacity).checkpoint()
+    total = partial.where(F.col("value").isNull()).agg(F.sum("estimate").alias("n")).first()["n"] or 0
+    merged = partial.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("estimate").alias("estimate"))
+    return (
+        merged.where(F.col("estimate") > F.lit(total * min_share))
+        .orderBy(F.col("estimate").desc(), F.col("value").asc())
+        .limit(k)
+    )

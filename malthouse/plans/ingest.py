@@ -51,8 +51,9 @@ def land_batches(records: DataFrame, root: str) -> None:
     )
     text = F.concat(F.lit("["), F.array_join(F.transform("rows", lambda r: r["record"]), ",\n"), F.lit("]\n"))
     (
-        batches.select("feed", "ingest_date", text.alias("value"))
-        .repartition("feed", "ingest_date", "value")
+        batches.select("feed", "ingest_date", "batch", text.alias("value"))
+        .repartition("feed", "ingest_date", "batch")
+        .drop("batch")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", 1)

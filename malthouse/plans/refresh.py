@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from malthouse.contract import BRONZE_SCHEMA, GOLD_KEYS, SILVER_FIELDS, load_contract
+from malthouse.contract import GOLD_KEYS, SILVER_FIELDS, SILVER_STAMP, load_contract
 from malthouse.operators import gold as gold_ops
 from malthouse.operators import quality as q
 from malthouse.operators import silver as silver_ops
@@ -35,26 +35,29 @@ def promoted_records(landed: DataFrame, promoted: DataFrame, contract) -> DataFr
     )
 
 
-def chain_counts(base_bronze: DataFrame, promoted_rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+def new_silver_rows(base_silver: DataFrame, promoted_rows: DataFrame) -> DataFrame:
+    """Per feed, the cleaned rows its promoted dates bring that the base silver lacks,
+    with the first promoted date that brings each (columns feed, first_date, r)."""
+    cleaned = promoted_rows.select(
+        "feed", "ingest_date", F.struct(*[silver_ops.clean_column(f).alias(f) for f in SILVER_FIELDS]).alias("r")
+    )
+    return (
+        cleaned.groupBy("feed", "r").agg(F.min("ingest_date").alias("first_date"))
+        .join(base_silver.select(F.struct(*SILVER_FIELDS).alias("r")), "r", "left_anti")
+    )
+
+
+def chain_counts(base_silver: DataFrame, new_rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """silver_rows and gold_rows after each feed's dates are applied in date order.
 
     A cleaned row (or a gold group) counts from the first promoted date of a feed
     that brings it, unless the base history already has it; a failed date brings
     nothing, so it repeats the counts of the feed's previous date.
     """
-    base_silver = silver_ops.clean_records(base_bronze).distinct().select(F.struct(*SILVER_FIELDS).alias("r"))
-    base_groups = base_silver.select(F.struct(*[F.col(f"r.{k}").alias(k) for k in GOLD_KEYS]).alias("g")).distinct()
-    sizes = base_silver.agg(F.count(F.lit(1)).alias("s0")).crossJoin(
-        base_groups.agg(F.count(F.lit(1)).alias("g0"))
-    ).first()
-    s0, g0 = sizes["s0"], sizes["g0"]
-    new_rows = (
-        promoted_rows.select(
-            "feed", "ingest_date", F.struct(*[silver_ops.clean_column(f).alias(f) for f in SILVER_FIELDS]).alias("r")
-        )
-        .groupBy("feed", "r").agg(F.min("ingest_date").alias("first_date"))
-        .join(base_silver, "r", "left_anti")
-    )
+    group = F.struct(*GOLD_KEYS)
+    base = base_silver.agg(F.count(F.lit(1)).alias("s0"), F.count_distinct(group).alias("g0")).first()
+    s0, g0 = base["s0"], base["g0"]
+    base_groups = base_silver.select(group.alias("g")).distinct()
     new_groups = (
         new_rows.select("feed", "first_date", F.struct(*[F.col(f"r.{k}").alias(k) for k in GOLD_KEYS]).alias("g"))
         .groupBy("feed", "g").agg(F.min("first_date").alias("first_date"))
@@ -103,17 +106,20 @@ def gated_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     )
     rows = promoted_records(landed, promoted, contract).checkpoint()
     write_partitioned(rows, f"{out}/promoted", ("feed", "ingest_date"), replace="partitions")
-    counts = chain_counts(bronze, rows, verdicts).checkpoint()
+    base_silver = silver_ops.clean_records(bronze).distinct().checkpoint()
+    new_rows = new_silver_rows(base_silver, rows).checkpoint()
+    counts = chain_counts(base_silver, new_rows, verdicts).checkpoint()
 
-    history = bronze.select(*BRONZE_SCHEMA.fieldNames())
+    base_landed = bronze.agg(F.max("landed_at").alias("m")).first()["m"]
+    latest = {r["feed"]: r["m"] for r in rows.groupBy("feed").agg(F.max("landed_at").alias("m")).collect()}
     for r in verdicts.select("feed").distinct().orderBy("feed").collect():
         feed = r["feed"]
-        feed_rows = rows.where(F.col("feed") == feed).select(*BRONZE_SCHEMA.fieldNames())
-        merged = history.unionByName(feed_rows)
-        stamp = silver_ops.latest_landing_stamp(merged)
-        silver = silver_ops.silver_rows(merged, stamp)
+        stamps = [t for t in (base_landed, latest.get(feed)) if t is not None]
+        stamp = max(stamps).replace(microsecond=0) if stamps else None
+        added = new_rows.where(F.col("feed") == feed).select("r.*")
+        silver = silver_ops.with_load_stamp(base_silver.unionByName(added), SILVER_STAMP, stamp)
         safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in feed)
-        written = write_silver(silver, f"{out}/{safe}/silver")
+        write_silver(silver, f"{out}/{safe}/silver")
         name = "gold_" + out.rsplit("-", 1)[-1] + "_" + safe.replace("-", "_")
-        write_gold(gold_ops.gold_rows(written, stamp), name, f"{out}/{safe}/gold")
+        write_gold(gold_ops.gold_rows(silver, stamp), name, f"{out}/{safe}/gold")
     return counts.orderBy("ingest_date", "feed")

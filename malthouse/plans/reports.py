@@ -97,16 +97,9 @@ def approx_top_cities(spark: SparkSession, tables_dir: str, k: int = 20, capacit
     the exact counts (0.05% of all rows at the default); a city is listed only
     when its estimate exceeds 0.5% of all counted rows.
     """
-    cities = _bronze(spark, tables_dir).select(normalize_text("city").alias("city")).where(F.col("city").isNotNull())
-    total = cities.count()
-    estimates = sketches.heavy_hitters(cities, "city", capacity)
-    floor = total * 0.005
-    return (
-        estimates.where(F.col("estimate") > F.lit(floor))
-        .orderBy(F.col("estimate").desc(), F.col("value").asc())
-        .limit(k)
-        .select(F.col("value").alias("city"), F.col("estimate").cast("bigint").alias("n_rows_approx"))
-    )
+    cities = _bronze(spark, tables_dir).select(normalize_text("city").alias("city"))
+    top = sketches.top_heavy_hitters(cities, "city", k, capacity, min_share=0.005)
+    return top.select(F.col("value").alias("city"), F.col("estimate").cast("bigint").alias("n_rows_approx"))
 
 
 def approx_coordinate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
