@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from malthouse.shipping import ship_by_value
 from malthouse.workspace import checkpoint_root
 
 # HyperLogLog++ relative standard deviation for distinct counts.
@@ -60,6 +61,7 @@ def heavy_hitters(df: DataFrame, column: str, capacity: int) -> DataFrame:
         out = pd.DataFrame({"value": summary.index.astype(str), "estimate": summary.values.astype("int64")})
         yield pd.concat([out, pd.DataFrame({"value": [None], "estimate": [rows]})], ignore_index=True)
 
+    ship_by_value(__name__)
     return df.select(column).mapInPandas(summarise, "value string, estimate long")
 
 

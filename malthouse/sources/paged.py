@@ -30,6 +30,8 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from malthouse.shipping import ship_by_value
+
 SCHEMA = "page int, position int, per_page int, record string"
 
 
@@ -141,5 +143,6 @@ class PagedDirectorySource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make format("paged_directory") available in this session."""
+    """Make format("paged_directory") available in this session (executors need not have the package)."""
+    ship_by_value(__name__)
     spark.dataSource.register(PagedDirectorySource)

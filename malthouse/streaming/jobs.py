@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from malthouse.contract import GOLD_COUNT, GOLD_KEYS, SILVER_FIELDS, SILVER_SCHEMA, SILVER_STAMP
 from malthouse.operators import quality as q
 from malthouse.operators import silver as silver_ops
+from malthouse.shipping import ship_by_value
 from malthouse.sources.current_table import VersionedTable
 from malthouse.sources.landed import parse_files
 from malthouse.functions.timeutil import MICROS_PER_DAY, utc_day_start_micros
@@ -144,6 +145,7 @@ def stream_late_cutoff_counts(
         (F.unix_micros("landed_at") < deadline).alias("on_time"),
         F.floor(deadline / 1000).cast("long").alias("deadline_ms"),
     ).withWatermark("landed_at", "0 seconds")
+    ship_by_value(__name__)
     counts = rows.groupBy("ingest_date").applyInPandasWithState(
         _cutoff_counter(), CUTOFF_OUTPUT, CUTOFF_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
