@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from malthouse.contract import COORDINATE_BOUNDS, RAW_FIELDS, SILVER_FIELDS, SILVER_STAMP, TEXT_FIELDS
 from malthouse.functions.cleaning import coordinate, normalize_text
@@ -21,6 +22,20 @@ def clean_column(name: str, raw: Column | None = None) -> Column:
     return c
 
 
+def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select the schema's columns, each cast to its declared type.
+
+    A value that does not convert becomes NULL, and so does a column the frame lacks.
+    """
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def clean_records(bronze: DataFrame) -> DataFrame:
     """Project bronze rows onto the cleaned silver fields, in silver order, in one projection.
 
