@@ -70,27 +70,33 @@ def plan_pages(run_rows: DataFrame) -> DataFrame:
 
 
 def classify_responses(page_responses: DataFrame) -> DataFrame:
-    """Page responses with `is_array` (status 200 and a JSON array body) and `elements`."""
-    spark = page_responses.sparkSession
-    doc = parse_json_document(spark, "body")
-    return page_responses.withColumn("doc", doc).select(
-        "*",
-        ((F.col("status") == 200) & (json_kind(F.col("doc")) == "array")).alias("is_array"),
-        elements_of(F.col("doc")).alias("elements"),
-    ).drop("doc")
+    """Page responses with `n_elements` (the array length of a status-200 JSON array body,
+    else NULL) and `is_array`. The body is scanned, not built into values."""
+    n = F.when(F.col("status") == 200, F.json_array_length("body"))
+    return page_responses.select(
+        "page_id", "run_id", "page", "per_page", "requested_at", "status", n.alias("n_elements")
+    ).withColumn("is_array", F.col("n_elements").isNotNull())
 
 
 def used_responses(classified: DataFrame) -> DataFrame:
-    """Per run and page, the latest status-200 response whose body is a JSON array."""
+    """Per run and page, the latest status-200 response whose body is a JSON array:
+    (run_id, page, page_id, resp_per_page, n). Chosen on light columns only."""
     order = F.struct("requested_at", "page_id")
     return (
         classified.where(F.col("is_array"))
         .groupBy("run_id", "page")
-        .agg(F.max_by(F.struct("page_id", "per_page", "elements"), order).alias("u"))
-        .select("run_id", "page", "u.page_id", F.col("u.per_page").alias("resp_per_page"), "u.elements")
+        .agg(F.max_by(F.struct("page_id", "per_page", "n_elements"), order).alias("u"))
+        .select("run_id", "page", "u.page_id", F.col("u.per_page").alias("resp_per_page"), F.col("u.n_elements").alias("n"))
     )
 
 
+def with_elements(used: DataFrame, page_responses: DataFrame) -> DataFrame:
+    """Add `elements`: the parsed records of each chosen response (only those bodies are parsed)."""
+    spark = page_responses.sparkSession
+    joined = used.join(page_responses.select("page_id", "body"), "page_id")
+    return joined.withColumn("elements", elements_of(parse_json_document(spark, "body"))).drop("body")
+
+
 def page_plan(fetch_runs: DataFrame, page_responses: DataFrame) -> DataFrame:
     """Per run and planned page: page size, total, and whether a usable response arrived."""
     received = (
@@ -108,7 +114,7 @@ def bad_page_responses(fetch_runs: DataFrame, page_responses: DataFrame) -> Data
     """Page responses a run cannot use: bad_status, not_an_array, short_page or empty_page."""
     classified = classify_responses(page_responses)
     plan = runs(fetch_runs, page_responses).select("run_id", "total", F.col("per_page").alias("plan_per_page"))
-    n = F.array_size(F.col("elements"))
+    n = F.col("n_elements")
     last_page = page_count(F.col("total"), F.col("plan_per_page"))
     problem = (
         F.when(F.col("status") != 200, "bad_status")
@@ -127,9 +133,7 @@ def fetch_reconciliation(fetch_runs: DataFrame, page_responses: DataFrame) -> Da
     """Per run: records delivered by the used response of each planned page, missing pages,
     and whether the run is complete."""
     run_rows = runs(fetch_runs, page_responses)
-    used = used_responses(classify_responses(page_responses)).select(
-        "run_id", "page", F.array_size("elements").alias("n")
-    )
+    used = used_responses(classify_responses(page_responses)).select("run_id", "page", "n")
     per_run = (
         plan_pages(run_rows).join(used, ["run_id", "page"], "left")
         .groupBy("run_id")
@@ -144,7 +148,7 @@ def fetch_reconciliation(fetch_runs: DataFrame, page_responses: DataFrame) -> Da
 
 def page_overlap_records(page_responses: DataFrame) -> DataFrame:
     """Per run: ids delivered more than once across the run's used pages, with the pages."""
-    used = used_responses(classify_responses(page_responses))
+    used = with_elements(used_responses(classify_responses(page_responses)), page_responses)
     ids = used.select("run_id", "page", F.explode("elements").alias("e")).select(
         "run_id", "page", F.when(json_kind(F.col("e")) == "object", F.try_variant_get("e", "$['id']", "variant")).alias("v")
     ).where(json_kind(F.col("v")) == "string").select("run_id", "page", F.try_variant_get("v", "$", "string").alias("id"))
@@ -167,12 +171,12 @@ def landing_records(fetch_runs: DataFrame, page_responses: DataFrame, batch_size
     chosen = latest_runs(run_rows)
     used = used_responses(classify_responses(page_responses))
     planned = plan_pages(chosen).join(used, ["run_id", "page"], "left")
-    per_run = planned.groupBy("run_id").agg(F.count_if(F.col("elements").isNull()).alias("missing"))
+    per_run = planned.groupBy("run_id").agg(F.count_if(F.col("page_id").isNull()).alias("missing"))
     complete = chosen.join(per_run, "run_id", "left").withColumn("missing", F.coalesce("missing", F.lit(0)))
     good = complete.where((F.col("missing") == 0) & (F.col("total") > 0)).select("run_id")
+    pages = with_elements(planned.join(good, "run_id", "left_semi"), page_responses)
     records = (
-        planned.join(good, "run_id", "left_semi")
-        .select("feed", "run_date", "page", "per_page", F.posexplode("elements").alias("pos", "e"))
+        pages.select("feed", "run_date", "page", "per_page", F.posexplode("elements").alias("pos", "e"))
         .select(
             "feed",
             F.col("run_date").alias("ingest_date"),

@@ -23,9 +23,10 @@ def approx_distinct(df: DataFrame, keys: list[str], column: str, name: str, rsd:
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs=(0.25, 0.5, 0.75), accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Exact count and approximate quantiles of `value` per key (mergeable quantile summaries)."""
+    """Exact count of non-null `value`s and their approximate quantiles per key
+    (mergeable quantile summaries); a key without values gets n = 0 and NULL quantiles."""
     q = F.percentile_approx(value, list(probs), accuracy)
-    out = df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q"))
+    out = df.groupBy(*keys).agg(F.count(value).cast("bigint").alias("n"), q.alias("q"))
     names = [f"q{int(round(p * 100))}" for p in probs]
     return out.select(*keys, "n", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 

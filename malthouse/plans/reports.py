@@ -108,7 +108,9 @@ def approx_coordinate_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     values = F.array(
         *[F.struct(F.lit(a).alias("axis"), F.col(a).alias("v")) for a in ("latitude", "longitude")]
     )
-    long = silver.select("country", F.inline(values)).where(F.col("v").isNotNull() & (F.col("v") != 0.0))
+    long = silver.select("country", F.inline(values)).withColumn(
+        "v", F.when(F.col("v") != 0.0, F.col("v"))
+    )
     return sketches.approx_quantiles(long, ["country", "axis"], "v")
 
 

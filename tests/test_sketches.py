@@ -44,6 +44,9 @@ def test_quartiles_rank_error_within_one_percent(spark, sf001):
             .select(r.axis).where(F.col(r.axis).isNotNull() & (F.col(r.axis) != 0.0)).collect()
         )
         assert r.n == len(values)
+        if not values:
+            assert r.q25 is None and r.q50 is None and r.q75 is None
+            continue
         for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
             lo = sum(v < q for v in values)
             hi = sum(v <= q for v in values)
