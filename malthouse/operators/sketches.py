@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from malthouse.shipping import ship_by_value
-from malthouse.workspace import checkpoint_root
 
 # HyperLogLog++ relative standard deviation for distinct counts.
 DISTINCT_RSD = 0.01
@@ -31,53 +26,24 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs=(0.25, 0.
     return out.select(*keys, "n", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Reduce weighted counts to at most `capacity` counters (the Misra-Gries step)."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept[kept > 0]
-
-
-def heavy_hitters(df: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Misra-Gries summaries of `column`, one per task, in a single pass over the rows.
-
-    Each task keeps at most `capacity` counters while it reads its rows in Arrow
-    batches; a counter underestimates its value's count by at most n / (capacity
-    + 1), n being the task's row count, so summed estimates are within N /
-    (capacity + 1) of the exact counts for N rows in all. NULLs are skipped.
-    Returns the unmerged summaries (value, estimate) plus, per task, one row with
-    a NULL value whose estimate is the task's exact row count.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            rows += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            summary = _misra_gries(summary, capacity)
-        out = pd.DataFrame({"value": summary.index.astype(str), "estimate": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"value": [None], "estimate": [rows]})], ignore_index=True)
-
-    ship_by_value(__name__)
-    return df.select(column).mapInPandas(summarise, "value string, estimate long")
+# Items a frequent-items sketch tracks; its estimates are within 3.5 / TRACKED_ITEMS
+# of all counted rows of the exact counts.
+TRACKED_ITEMS = 10_000
 
 
-def top_heavy_hitters(df: DataFrame, column: str, k: int, capacity: int, min_share: float) -> DataFrame:
-    """The k values with the largest merged Misra-Gries estimates above min_share of all rows.
+def top_heavy_hitters(df: DataFrame, column: str, k: int, min_share: float, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """Up to k values of `column` with the largest estimated counts, in one bounded-memory pass.
 
-    The data is read once; the per-task summaries (bounded by capacity per task)
-    are checkpointed and both the total and the merged estimates come from them.
+    One aggregation builds a mergeable frequent-items sketch (approx_top_k) and
+    counts the non-null values. A value is listed only when its estimate exceeds
+    min_share of the count by more than the sketch's error, so every listed value
+    truly holds at least min_share of the rows. Returns (value, estimate).
     """
-    checkpoint_root(df.sparkSession)
-    partial = heavy_hitters(df, column, capacity).checkpoint()
-    total = partial.where(F.col("value").isNull()).agg(F.sum("estimate").alias("n")).first()["n"] or 0
-    merged = partial.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("estimate").alias("estimate"))
+    sketch = F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked))
+    summary = df.agg(sketch.alias("top"), F.count(column).alias("n"))
+    error = 3.5 / tracked
     return (
-        merged.where(F.col("estimate") > F.lit(total * min_share))
-        .orderBy(F.col("estimate").desc(), F.col("value").asc())
-        .limit(k)
+        summary.select(F.inline("top"), "n")
+        .where(F.col("count") > F.col("n") * F.lit(min_share + error))
+        .select(F.col("item").alias("value"), F.col("count").alias("estimate"))
     )

@@ -90,15 +90,15 @@ def approx_distinct_breweries_by_country(spark: SparkSession, tables_dir: str) -
     return sketches.approx_distinct(_bronze(spark, tables_dir), ["country"], "id", "n_ids_approx")
 
 
-def approx_top_cities(spark: SparkSession, tables_dir: str, k: int = 20, capacity: int = 2000) -> DataFrame:
+def approx_top_cities(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k heaviest cleaned cities by row count, from one bounded-memory pass.
 
-    With `capacity` counters per task, estimates are within N / (capacity + 1) of
-    the exact counts (0.05% of all rows at the default); a city is listed only
-    when its estimate exceeds 0.5% of all counted rows.
+    A frequent-items sketch tracking 10,000 items keeps estimates within 0.035%
+    of all counted rows; a city is listed only when its estimate clears 0.5% of
+    the counted rows by more than that error.
     """
     cities = _bronze(spark, tables_dir).select(normalize_text("city").alias("city"))
-    top = sketches.top_heavy_hitters(cities, "city", k, capacity, min_share=0.005)
+    top = sketches.top_heavy_hitters(cities, "city", k, min_share=0.005)
     return top.select(F.col("value").alias("city"), F.col("estimate").cast("bigint").alias("n_rows_approx"))
 
 

@@ -54,7 +54,7 @@ def test_quartiles_rank_error_within_one_percent(spark, sf001):
             assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
 
 
-def test_heavy_hitters_bound_with_one_value_holding_a_third_of_rows(spark):
+def test_heavy_hitters_with_one_value_holding_a_third_of_rows(spark):
     from malthouse.operators import sketches
 
     n = 30_000
@@ -62,15 +62,6 @@ def test_heavy_hitters_bound_with_one_value_holding_a_third_of_rows(spark):
     df = spark.range(n).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("v")
     ).repartition(6)
-    capacity = 50
-    partial = sketches.heavy_hitters(df, "v", capacity)
-    rows = partial.collect()
-    assert sum(r.estimate for r in rows if r.value is None) == n
-    merged = {}
-    for r in rows:
-        if r.value is not None:
-            merged[r.value] = merged.get(r.value, 0) + r.estimate
-    exact = {r.v: r["count"] for r in df.groupBy("v").count().collect()}
-    for value, count in exact.items():
-        assert 0 <= count - merged.get(value, 0) <= n / (capacity + 1)
-    assert merged["hot"] >= n / 3 - n / (capacity + 1)
+    got = {r.value: r.estimate for r in sketches.top_heavy_hitters(df, "v", 5, 0.005, tracked=64).collect()}
+    assert set(got) == {"hot"}
+    assert abs(got["hot"] - n / 3) <= 3.5 / 64 * n
