@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from malthouse.contract import COORDINATE_BOUNDS
-from malthouse.functions.cleaning import DISALLOWED_TEXT, coordinate, normalize_text, parse_decimal_comma
+from malthouse.functions.cleaning import DISALLOWED_TEXT, normalize_text, parse_decimal_comma
 
 AXES = ("latitude", "longitude")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from malthouse.functions.cleaning import normalize_text
-from malthouse.operators import linkage, locations, sketches
+from malthouse.operators import classify, linkage, locations, sketches
 from malthouse.operators import silver as silver_ops
 from malthouse.plans.history import current_state
 from malthouse.plans.sql_fragments import CURRENT_ROWS_SQL, SILVER_ROWS_SQL, clean_text_sql, parse_coordinate_sql
@@ -120,8 +120,6 @@ def brewery_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     The model learns from the current breweries with a known type. Returns id,
     name, country, state, city, the recorded type, predicted_type and confidence.
     """
-    from malthouse.operators import classify
-
     current = current_state(spark, tables_dir)
     missing = classify.type_is_missing(F.col("brewery_type"))
     model = classify.train_type_model(current.where(~missing))

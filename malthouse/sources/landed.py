@@ -58,11 +58,6 @@ def elements_of(doc: Column) -> Column:
     return F.try_variant_get(doc, "$", ELEMENTS)
 
 
-def record_count(doc: Column) -> Column:
-    """Number of top-level elements of a JSON array document, else NULL."""
-    return F.array_size(elements_of(doc)).cast("bigint")
-
-
 def array_length_of_text(content: Column | str) -> Column:
     """Number of top-level elements when a text is a JSON array, else NULL.
 
