@@ -87,6 +87,20 @@ def silver_to_gold(
     return write_gold(gold_ops.gold_rows(silver, stamp), name, gold_path or f"{work}/gold")
 
 
+def refresh_gold(
+    spark: SparkSession, silver_path: str, table_name: str, gold_path: str, stamp: datetime | None = None
+) -> DataFrame:
+    """Refresh the gold table from a written silver table (read with its declared schema).
+
+    This is the daily gold step once silver exists: it does not touch bronze.
+    The stamp defaults to the silver table's own load stamp.
+    """
+    silver = read_table(spark, silver_path, SILVER_SCHEMA)
+    if stamp is None:
+        stamp = silver.agg(F.max(SILVER_STAMP).alias("m")).first()["m"]
+    return write_gold(gold_ops.gold_rows(silver, stamp), table_name, gold_path)
+
+
 def _gold_in_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_ops.count_by(_silver_in_memory(spark, tables_dir))
 

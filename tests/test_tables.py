@@ -62,3 +62,15 @@ def test_bronze_dates_rerun_replaces_only_that_date(spark, sf0001):
     assert sorted_rows(table) == sorted_rows(want)
     rerun = bronze_plans.write_bronze_dates(bronze, path, [days[0]])
     assert rerun.count() == want.count()
+
+
+def test_gold_refreshed_from_the_silver_table(spark, sf0001):
+    work = new_workdir(spark, "t-refresh-gold")
+    silver = layers.bronze_to_silver(spark, sf0001, STAMP, silver_path=f"{work}/silver")
+    name = "gold_t_" + uuid.uuid4().hex[:8]
+    gold = layers.refresh_gold(spark, f"{work}/silver", name, f"{work}/gold")
+    assert gold.schema == GOLD_SCHEMA
+    want = silver.groupBy("brewery_type", "country", "state", "city").count()
+    assert sorted_rows(gold.select("brewery_type", "country", "state", "city", F.col("breweries_count").cast("long"))) == \
+        sorted_rows(want)
+    assert {r[0] for r in gold.select("last_updated_gold").distinct().collect()} == {STAMP}
