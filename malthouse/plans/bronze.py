@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from malthouse.contract import BRONZE_SCHEMA
+from malthouse.functions.jsonkind import keep_last_duplicate_key
 from malthouse.sources.tables import load_table, read_table, write_partitioned
 from malthouse.workspace import new_workdir
 
@@ -54,18 +55,35 @@ def land_files(landed: DataFrame, root: str) -> None:
 
 
 def json_scan_inferred(spark: SparkSession, tables_dir: str, glob: str = "*.json", root: str | None = None) -> DataFrame:
-    """Read every landed file whose name matches `glob` as multi-line JSON with an inferred schema.
+    """Read every landed file whose name matches `glob` as JSON with an inferred schema.
 
     The landed files are first written out as a bronze directory (one folder per
-    file name); the read keeps only the matching names, so the schema is inferred
-    from those files alone. Each JSON array element becomes a row, and the file
+    file name) and only the matching folders are read, so the schema comes from
+    those files alone. Each file is read as one variant (a repeated key keeps its
+    last value), its object elements become rows, and the schema is the merge of
+    their schemas, computed by a distributed aggregate. A field of mixed or only
+    null values is read as a string, as Spark's JSON inference does. The file
     name is a column.
     """
     target = root or f"{new_workdir(spark, 'landed-json')}/files"
     land_files(load_table(spark, tables_dir, "landed_files"), target)
+    keep_last_duplicate_key(spark)
     # Partition folders are named file_name=<escaped name>; escaping keeps letters,
     # digits and dots, so a name glob such as *.json matches the folder names.
-    return spark.read.option("basePath", target).json(f"{target}/file_name={glob}", multiLine=True)
+    files = (
+        spark.read.option("singleVariantColumn", "record").option("multiLine", True).option("basePath", target)
+        .json(f"{target}/file_name={glob}")
+    )
+    elements = (
+        files.select("file_name", F.explode(F.try_variant_get("record", "$", "array<variant>")).alias("e"))
+        .where(F.schema_of_variant("e").startswith("OBJECT"))
+        .checkpoint()
+    )
+    merged = elements.agg(F.schema_of_variant_agg("e").alias("s")).first()["s"]
+    if merged is None or not merged.startswith("OBJECT"):
+        return elements.select("file_name")
+    ddl = merged.replace("OBJECT<", "STRUCT<").replace(": VOID", ": STRING").replace(": VARIANT", ": STRING")
+    return elements.select(F.try_variant_get("e", "$", ddl).alias("r"), "file_name").select("r.*", "file_name")
 
 
 # Reference SQL (DuckDB, input tables as views): the table written for all dates.

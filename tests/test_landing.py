@@ -34,3 +34,13 @@ def test_json_scan_reads_only_json_named_files(spark, sf0001):
     want = {r[0] for r in landed.where(F.col("file_name").endswith(".json")).select("file_name").collect()}
     assert names == want
     assert "id" in df.columns
+
+
+def test_json_scan_rows_equal_union_batches(spark, data_root):
+    from malthouse.contract import RAW_FIELDS
+    from malthouse.plans import quality
+
+    tables = os.path.join(data_root, "sf0.1")
+    scanned = bronze_plans.json_scan_inferred(spark, tables).select(*[F.col(f).cast("string") for f in RAW_FIELDS])
+    unioned = quality.union_batches(spark, tables)
+    assert sorted(scanned.collect(), key=repr) == sorted(unioned.collect(), key=repr)
