@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from malthouse.contract import GOLD_KEYS, SILVER_FIELDS, SILVER_STAMP, load_contract
+from malthouse.contract import GOLD_KEYS, SILVER_FIELDS, SILVER_SCHEMA, SILVER_STAMP, load_contract
 from malthouse.operators import gold as gold_ops
 from malthouse.operators import quality as q
 from malthouse.operators import silver as silver_ops
@@ -19,6 +19,11 @@ from malthouse.sources.landed import explode_elements, parse_files
 from malthouse.sources.tables import load_table, write_partitioned
 from malthouse.workspace import new_workdir
 
+def _struct_ddl() -> str:
+    """The cleaned silver fields as struct field definitions."""
+    return ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in SILVER_SCHEMA.fields if f.name in SILVER_FIELDS)
+
+
 # The control plane: verdicts are one row per feed and date, read on the driver.
 MAX_VERDICT_ROWS = 1_000_000
 
@@ -95,25 +100,29 @@ def gated_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         landed, load_table(spark, tables_dir, "fetch_runs"), load_table(spark, tables_dir, "page_responses"), contract
     )
     verdicts = verdicts.checkpoint()
-    n = verdicts.count()
-    if n > MAX_VERDICT_ROWS:
+    control = verdicts.select("feed", "ingest_date", "verdict").limit(MAX_VERDICT_ROWS + 1).collect()
+    if len(control) > MAX_VERDICT_ROWS:
         raise ValueError(f"more than {MAX_VERDICT_ROWS} feed dates to refresh")
+    feeds = sorted({r["feed"] for r in control})
     failed = verdicts.where(F.col("verdict") != 0).select("feed", "ingest_date")
     promoted = verdicts.where(F.col("verdict") == 0).select("feed", "ingest_date")
     write_partitioned(
         findings.join(failed, ["feed", "ingest_date"], "left_semi"), f"{out}/findings", ("feed", "ingest_date"),
         replace="partitions",
     )
-    rows = promoted_records(landed, promoted, contract).checkpoint()
-    write_partitioned(rows, f"{out}/promoted", ("feed", "ingest_date"), replace="partitions")
     base_silver = silver_ops.clean_records(bronze).distinct().checkpoint()
-    new_rows = new_silver_rows(base_silver, rows).checkpoint()
+    if any(r["verdict"] == 0 for r in control):
+        rows = promoted_records(landed, promoted, contract).checkpoint()
+        write_partitioned(rows, f"{out}/promoted", ("feed", "ingest_date"), replace="partitions")
+        latest = {r["feed"]: r["m"] for r in rows.groupBy("feed").agg(F.max("landed_at").alias("m")).collect()}
+        new_rows = new_silver_rows(base_silver, rows).checkpoint()
+    else:
+        latest = {}
+        new_rows = spark.createDataFrame([], f"feed string, r struct<{_struct_ddl()}>, first_date date")
     counts = chain_counts(base_silver, new_rows, verdicts).checkpoint()
 
     base_landed = bronze.agg(F.max("landed_at").alias("m")).first()["m"]
-    latest = {r["feed"]: r["m"] for r in rows.groupBy("feed").agg(F.max("landed_at").alias("m")).collect()}
-    for r in verdicts.select("feed").distinct().orderBy("feed").collect():
-        feed = r["feed"]
+    for feed in feeds:
         stamps = [t for t in (base_landed, latest.get(feed)) if t is not None]
         stamp = max(stamps).replace(microsecond=0) if stamps else None
         added = new_rows.where(F.col("feed") == feed).select("r.*")
