@@ -14,9 +14,6 @@ RAW_FIELDS = (
     "website_url", "state", "street",
 )
 
-# Lineage columns the bronze history carries next to the raw fields.
-LINEAGE_FIELDS = ("ingest_date", "source_file", "record_index", "landed_at")
-
 # Location text columns that silver normalises (letters, digits and spaces only).
 TEXT_FIELDS = ("address_1", "address_2", "address_3", "city", "country", "state", "street")
 

@@ -21,10 +21,6 @@ from malthouse.contract import FieldRule
 from malthouse.functions.jsonkind import field_path, json_kind, json_text
 from malthouse.sources.landed import elements_of
 
-FINDING_FIELDS = ("record_index", "field", "rule", "expected", "actual")
-RULES = ("malformed_file", "missing_key", "not_an_object", "null_value", "wrong_type")
-
-
 def field_value(e: Column, field: str) -> Column:
     """The variant value of an object key; NULL when the key is absent."""
     return F.try_variant_get(e, field_path(field), "variant")

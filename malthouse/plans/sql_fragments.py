@@ -34,7 +34,6 @@ def clean_column_sql(name: str, source: str | None = None) -> str:
     return c
 
 
-SILVER_COLUMNS_SQL = ", ".join(SILVER_FIELDS)
 CLEAN_SELECT_SQL = ", ".join(f"{clean_column_sql(f)} AS {f}" for f in SILVER_FIELDS)
 CLEANED_ROWS_SQL = f"SELECT {CLEAN_SELECT_SQL} FROM brewery_snapshots"
 SILVER_ROWS_SQL = f"SELECT DISTINCT * FROM ({CLEANED_ROWS_SQL})"

@@ -72,6 +72,7 @@ def test_missing_keys_and_raw_type_profile(spark):
     missing = [(r.file_name, r.record_index, r.field) for r in q.missing_keys(elements, contract).collect()]
     assert missing == [("f/a.json", 0, "website_url")]
     profile = {(r.field, r.kind): r.n for r in q.raw_type_profile(elements, contract).collect()}
+    assert {kind for _field, kind in profile} <= set(q.VALUE_KINDS)
     assert profile[("website_url", "absent")] == 1
     assert profile[("latitude", "number")] == 1
     assert profile[("phone", "empty_string")] == 1
