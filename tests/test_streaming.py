@@ -63,3 +63,21 @@ def test_late_cutoff_counts_in_arrival_order(spark):
     stream = staged(spark, full, f"{work}/in", parts)
     got = {r.ingest_date: (r.n_rows, r.dropped) for r in jobs.stream_late_cutoff_counts(stream, f"{work}/t", f"{work}/ck").collect()}
     assert got == {day: (2, 2), dt.date(2026, 2, 3): (1, 0)}
+
+
+def test_file_validation_stream_emits_each_file_once_across_restarts(spark, data_root):
+    from malthouse.contract import load_contract
+    from malthouse.plans import quality
+
+    tables = os.path.join(data_root, "sf0.1")
+    landed = spark.read.parquet(os.path.join(tables, "landed_files.parquet"))
+    contract = load_contract(spark.read.parquet(os.path.join(tables, "field_rules.parquet")))
+    times = sorted(r[0] for r in landed.select("modified_at").distinct().collect())
+    cut = times[len(times) // 2]
+    work = new_workdir(spark, "t-stream-files")
+    for part in (landed.where(F.col("modified_at") < cut), landed.where(F.col("modified_at") >= cut)):
+        part.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        stream = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+        out = jobs.stream_file_validation(stream, contract, f"{work}/findings", f"{work}/ck")
+    want = quality.type_violations(spark, tables)
+    assert sorted_rows(out) == sorted_rows(want.select(*out.columns))
