@@ -5,6 +5,7 @@ Each function takes (spark, tables_dir) and returns a DataFrame.
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Iterable
 from datetime import date
 
@@ -66,7 +67,10 @@ def json_scan_inferred(spark: SparkSession, tables_dir: str, glob: str = "*.json
     name is a column.
     """
     target = root or f"{new_workdir(spark, 'landed-json')}/files"
-    land_files(load_table(spark, tables_dir, "landed_files"), target)
+    landed = load_table(spark, tables_dir, "landed_files")
+    if landed.where(F.col("file_name").rlike(fnmatch.translate(glob))).limit(1).count() == 0:
+        return spark.createDataFrame([], "file_name string")
+    land_files(landed, target)
     keep_last_duplicate_key(spark)
     # Partition folders are named file_name=<escaped name>; escaping keeps letters,
     # digits and dots, so a name glob such as *.json matches the folder names.

@@ -122,8 +122,13 @@ def brewery_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     current = current_state(spark, tables_dir)
     missing = classify.type_is_missing(F.col("brewery_type"))
-    model = classify.train_type_model(current.where(~missing))
     todo = current.where(missing).select("id", "name", "country", "state", "city", F.col("brewery_type").alias("recorded_type"))
+    labelled = current.where(~missing)
+    if labelled.limit(1).count() == 0:
+        return todo.select(
+            "*", F.lit(None).cast("string").alias("predicted_type"), F.lit(None).cast("double").alias("confidence")
+        )
+    model = classify.train_type_model(labelled)
     return classify.predict_types(model, todo).select(
         "id", "name", "country", "state", "city", "recorded_type", "predicted_type", F.col("confidence").cast("double")
     )
