@@ -74,3 +74,16 @@ def test_gold_refreshed_from_the_silver_table(spark, sf0001):
     assert sorted_rows(gold.select("brewery_type", "country", "state", "city", F.col("breweries_count").cast("long"))) == \
         sorted_rows(want)
     assert {r[0] for r in gold.select("last_updated_gold").distinct().collect()} == {STAMP}
+
+
+def test_replacing_silver_removes_a_vanished_country(spark, sf0001):
+    from malthouse.operators import silver as silver_ops
+
+    bronze = spark.read.parquet(os.path.join(sf0001, "brewery_snapshots.parquet"))
+    path = new_workdir(spark, "t-vanish") + "/silver"
+    layers.write_silver(silver_ops.silver_rows(bronze, STAMP), path)
+    assert os.path.isdir(os.path.join(path, "country=aldermark"))
+    rest = bronze.where(F.lower(F.col("country")) != "aldermark")
+    table = layers.write_silver(silver_ops.silver_rows(rest, STAMP), path)
+    assert not os.path.exists(os.path.join(path, "country=aldermark"))
+    assert table.where(F.col("country") == "aldermark").count() == 0
