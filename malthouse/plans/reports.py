@@ -209,3 +209,19 @@ LEFT JOIN t ON need.country IS NOT DISTINCT FROM t.country AND need.state IS NOT
   AND need.city IS NOT DISTINCT FROM t.city
 WHERE p.n IS NOT NULL OR t.n IS NOT NULL
 """
+_LINK_KEYS_SQL = f"""
+SELECT id AS node, 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') AS key FROM ({CURRENT_ROWS_SQL})
+WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7
+UNION
+SELECT id, 'w:' || regexp_replace(regexp_replace(regexp_replace(lower(website_url), '^https?://', ''), '^www\\.', ''), '/$', '')
+FROM ({CURRENT_ROWS_SQL})
+WHERE regexp_replace(regexp_replace(regexp_replace(lower(website_url), '^https?://', ''), '^www\\.', ''), '/$', '') <> ''
+"""
+DUPLICATE_LISTING_CLUSTERS_SQL = f"""
+WITH RECURSIVE k AS ({_LINK_KEYS_SQL}),
+linked AS (SELECT * FROM k WHERE key IN (SELECT key FROM k GROUP BY key HAVING count(DISTINCT node) >= 2)),
+pairs AS (SELECT a.node AS x, b.node AS y FROM linked a JOIN linked b USING (key)),
+reach(x, y) AS (SELECT x, y FROM pairs UNION SELECT r.x, p.y FROM reach r JOIN pairs p ON r.y = p.x),
+c AS (SELECT x AS id, min(y) AS cluster_id FROM reach GROUP BY x)
+SELECT id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS INTEGER) AS size FROM c
+"""
