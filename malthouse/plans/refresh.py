@@ -14,7 +14,8 @@ from malthouse.operators import gold as gold_ops
 from malthouse.operators import quality as q
 from malthouse.operators import silver as silver_ops
 from malthouse.plans.layers import write_gold, write_silver
-from malthouse.plans.quality import validate_dates
+from malthouse.plans.quality import BRONZE_VALIDATION_SQL, RECORD_TEXT_FIELDS_SQL, validate_dates
+from malthouse.plans.sql_fragments import CLEAN_SELECT_SQL, ELEMENTS_SQL, SILVER_ROWS_SQL
 from malthouse.sources.landed import explode_elements, parse_files
 from malthouse.sources.tables import load_table, write_partitioned
 from malthouse.workspace import new_workdir
@@ -132,3 +133,34 @@ def gated_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         name = "gold_" + out.rsplit("-", 1)[-1] + "_" + safe.replace("-", "_")
         write_gold(gold_ops.gold_rows(silver, stamp), name, f"{out}/{safe}/gold")
     return counts.orderBy("ingest_date", "feed")
+
+
+# Reference SQL (DuckDB, input tables as views) restating what the refresh returns.
+_PROMOTED_SQL = (
+    f"SELECT el.feed, el.ingest_date, {RECORD_TEXT_FIELDS_SQL} FROM ({ELEMENTS_SQL}) el "
+    f"JOIN ({BRONZE_VALIDATION_SQL}) v USING (feed, ingest_date) WHERE v.verdict = 0"
+)
+_PROMOTED_CLEAN_SQL = f"SELECT feed, ingest_date, {CLEAN_SELECT_SQL} FROM ({_PROMOTED_SQL})"
+_ROW_SQL = "{" + ", ".join(f"'{f}': {f}" for f in SILVER_FIELDS) + "}"
+_GROUP_SQL = "{'brewery_type': brewery_type, 'country': country, 'state': state, 'city': city}"
+GATED_REFRESH_SQL = f"""
+WITH v AS ({BRONZE_VALIDATION_SQL}),
+base AS (SELECT {_ROW_SQL} AS r, {_GROUP_SQL} AS g FROM ({SILVER_ROWS_SQL})),
+new_rows AS (
+  SELECT n.feed, n.first_date, n.r, n.g FROM (
+    SELECT feed, min(ingest_date) AS first_date, {_ROW_SQL} AS r, {_GROUP_SQL} AS g
+    FROM ({_PROMOTED_CLEAN_SQL}) GROUP BY ALL
+  ) n LEFT JOIN base b ON n.r IS NOT DISTINCT FROM b.r WHERE b.r IS NULL
+),
+new_groups AS (
+  SELECT n.feed, n.first_date FROM (SELECT feed, g, min(first_date) AS first_date FROM new_rows GROUP BY feed, g) n
+  LEFT JOIN (SELECT DISTINCT g FROM base) b ON n.g IS NOT DISTINCT FROM b.g WHERE b.g IS NULL
+),
+ds AS (SELECT feed, first_date AS ingest_date, count(*) AS n FROM new_rows GROUP BY ALL),
+dg AS (SELECT feed, first_date AS ingest_date, count(*) AS n FROM new_groups GROUP BY ALL)
+SELECT v.feed, v.ingest_date, v.verdict, v.verdict = 0 AS promoted,
+  CAST((SELECT count(*) FROM base) + sum(coalesce(ds.n, 0)) OVER w AS BIGINT) AS silver_rows,
+  CAST((SELECT count(DISTINCT g) FROM base) + sum(coalesce(dg.n, 0)) OVER w AS BIGINT) AS gold_rows
+FROM v LEFT JOIN ds USING (feed, ingest_date) LEFT JOIN dg USING (feed, ingest_date)
+WINDOW w AS (PARTITION BY v.feed ORDER BY v.ingest_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

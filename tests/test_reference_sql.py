@@ -31,6 +31,7 @@ QUERIES = {
     ],
     "malthouse.plans.streams": ["streaming_gold_counts", "streaming_late_cutoff_counts", "streaming_file_validation"],
     "malthouse.plans.bronze": ["date_partitioned_bronze_write"],
+    "malthouse.plans.refresh": ["gated_refresh"],
 }
 CASES = [(m, q) for m, names in QUERIES.items() for q in names]
 SCALES = ["sf0.01", "odd"]
