@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from malthouse.workspace import checkpoint_root
 
-MAX_ROUNDS = 100
-
 
 def phone_key(phone: Column) -> Column:
     """Digits of a phone number; NULL when fewer than 7 digits remain."""
@@ -25,31 +23,37 @@ def website_key(url: Column) -> Column:
     return F.when(s != "", s)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each node of a bipartite (node, key) graph with the smallest node of its component.
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected edge list (a, b): one row (node, component) per node.
 
-    Label propagation through the keys: each key takes the smallest label of its
-    nodes, each node the smallest label among its keys, until nothing changes.
-    Every round is two aggregations (no pairs of nodes are ever formed) and its
-    result is checkpointed so the lineage stays short. Returns (node, label).
+    component is the smallest node of the component. Each round hangs every
+    node's neighbours under the smallest node it knows, first its larger
+    neighbours and then its smaller ones, so a chain of n nodes settles in
+    about log(n) rounds. Minima aggregate map-side and the joins are plain
+    equality joins, so a node with very many neighbours is split by adaptive
+    execution. Every round is checkpointed. Edges with a null end are ignored; a node that
+    only has an edge to itself is its own component.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.select("node", "key").distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(MAX_ROUNDS):
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("k_label"))
-        new = (
-            edges.join(key_min, "key").groupBy("node").agg(F.min("k_label").alias("new_label"))
-            .join(labels, "node")
-            .select("node", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        moved = new.where("moved").limit(1).count()
-        labels = new.drop("moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
+    checkpoint_root(edges.sparkSession)
+    ends = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
+    nodes = ends.select(F.col("a").alias("node")).union(ends.select("b")).distinct()
+    star = ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    seen = None
+    while True:
+        state = star.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+        both = star.union(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        hung = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct().checkpoint()
+        low = hung.groupBy("a").agg(F.min("b").alias("low"))
+        moved = hung.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        star = moved.union(low.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+    labels = star.groupBy("a").agg(F.min("b").alias("component"))
+    return nodes.join(labels, nodes["node"] == labels["a"], "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
 
 
 def duplicate_listing_clusters(current: DataFrame) -> DataFrame:
@@ -60,9 +64,9 @@ def duplicate_listing_clusters(current: DataFrame) -> DataFrame:
     """
     phones = current.select(F.col("id").alias("node"), F.concat(F.lit("p:"), phone_key(F.col("phone"))).alias("key"))
     sites = current.select(F.col("id").alias("node"), F.concat(F.lit("w:"), website_key(F.col("website_url"))).alias("key"))
-    edges = phones.unionByName(sites).where(F.col("key").isNotNull() & F.col("node").isNotNull()).distinct()
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("key")
-    linked = edges.join(shared, "key", "left_semi")
-    labels = connected_components(linked)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("id"), F.col("label").alias("cluster_id"), "size")
+    keyed = phones.unionByName(sites).where(F.col("key").isNotNull() & F.col("node").isNotNull()).distinct()
+    first = keyed.groupBy("key").agg(F.min("node").alias("first"))
+    links = keyed.join(first, "key").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    labels = components(links).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("int").alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("cluster_id"), "size")
