@@ -39,7 +39,7 @@ _SALT = np.uint64(0xA0761D6478BD642F)
 
 def shingle_components(
     docs: DataFrame, shingle_words: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text",
-    block_sets: int = 4096,
+    block_sets: int = 1024,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of `percent` / 100 or more.
 
@@ -54,7 +54,7 @@ def shingle_components(
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +74,7 @@ def shingle_components(
         .agg(F.min(F.struct("id", "keys")).alias("first")).select("n", "s1", "s2", "first.*").checkpoint()
     )
     groups = components(_shared_lists(sets, buckets)).checkpoint()
-    links = _verified(groups, texts, shingle_words, percent, block_sets, 4 * buckets)
+    links = _verified(groups, texts, shingle_words, percent, block_sets, 8 * buckets)
     linked = components(links)
     labels = sets.join(linked, sets["id"] == linked["node"], "left").select(
         "n", "s1", "s2", F.coalesce("component", "id").alias("component_id")
