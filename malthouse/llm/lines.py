@@ -9,6 +9,7 @@ pair of minimum shingle hashes take the same representative before counting.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from malthouse.workspace import checkpoint_root
 
 ship_by_value(__name__)
 
+_NUMBER = re.compile(rb"[0-9]+")
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\r\x0b\x0c"
 _WINDOW = 5  # words of a repeated window and of a shingle
@@ -118,11 +120,8 @@ _DESCRIBED = [
 
 
 def _line_hash(words: list[bytes]) -> int:
-    """Of a line with A-Z lower-cased, digits alike and single spaces."""
-    return xxh3_64_intdigest(b" ".join(words).lower().translate(_DIGITS)) - (1 << 63)
-
-
-_DIGITS = bytes(48 if 48 <= b <= 57 else b for b in range(256))
+    """Of a line with A-Z lower-cased, all numbers alike and single spaces."""
+    return xxh3_64_intdigest(_NUMBER.sub(b"0", b" ".join(words).lower())) - (1 << 63)
 
 
 def _description(text: bytes | None) -> tuple:
