@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from malthouse.functions.jsonkind import json_kind, parse_json_document
-from malthouse.sources.landed import elements_of
+from malthouse.functions.jsonkind import json_kind, keep_last_duplicate_key, parse_json_document
+from malthouse.sources.landed import json_elements
 
 DEFAULT_PER_PAGE = 100
 BATCH_SIZE = 1000
@@ -71,8 +71,9 @@ def plan_pages(run_rows: DataFrame) -> DataFrame:
 
 def classify_responses(page_responses: DataFrame) -> DataFrame:
     """Page responses with `n_elements` (the array length of a status-200 JSON array body,
-    else NULL) and `is_array`. The body is scanned, not built into values."""
-    n = F.when(F.col("status") == 200, F.json_array_length("body"))
+    else NULL) and `is_array`."""
+    keep_last_duplicate_key(page_responses.sparkSession)
+    n = F.when(F.col("status") == 200, F.array_size(json_elements("body")))
     return page_responses.select(
         "page_id", "run_id", "page", "per_page", "requested_at", "status", n.alias("n_elements")
     ).withColumn("is_array", F.col("n_elements").isNotNull())
@@ -92,9 +93,8 @@ def used_responses(classified: DataFrame) -> DataFrame:
 
 def with_elements(used: DataFrame, page_responses: DataFrame) -> DataFrame:
     """Add `elements`: the parsed records of each chosen response (only those bodies are parsed)."""
-    spark = page_responses.sparkSession
     joined = used.join(page_responses.select("page_id", "body"), "page_id")
-    return joined.withColumn("elements", elements_of(parse_json_document(spark, "body"))).drop("body")
+    return joined.withColumn("elements", json_elements("body")).drop("body")
 
 
 def page_plan(fetch_runs: DataFrame, page_responses: DataFrame) -> DataFrame:

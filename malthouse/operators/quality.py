@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from malthouse.contract import FieldRule
 from malthouse.functions.jsonkind import field_path, json_kind, json_text
-from malthouse.sources.landed import elements_of
+
 
 def field_value(e: Column, field: str) -> Column:
     """The variant value of an object key; NULL when the key is absent."""
@@ -64,7 +64,7 @@ def element_rows(parsed: DataFrame, contract: Sequence[FieldRule], keep: Sequenc
     """
     # Per-file values are computed before the explode; an expression selected next
     # to a generator would be evaluated once per element instead of once per file.
-    per_file = parsed.select(*keep, "doc_kind", elements_of(F.col("doc")).alias("elements")).withColumn(
+    per_file = parsed.select(*keep, "doc_kind", "elements").withColumn(
         "n_records", F.coalesce(F.array_size("elements"), F.lit(0)).cast("bigint")
     )
     rows = per_file.select(

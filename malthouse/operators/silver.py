@@ -78,3 +78,18 @@ def latest_landing_stamp(bronze: DataFrame) -> datetime | None:
     """
     value = bronze.agg(F.max("landed_at").alias("m")).first()["m"]
     return None if value is None else value.replace(microsecond=0)
+
+
+# A table partitioned by country stores '' like NULL. Cleaning removes every hyphen,
+# so no other country is written as one.
+_EMPTY_COUNTRY = "-"
+
+
+def mark_empty_country(silver: DataFrame) -> DataFrame:
+    """Write an empty country as a hyphen, so that it stays apart from a missing one."""
+    return silver.withColumn("country", F.when(F.col("country") == "", _EMPTY_COUNTRY).otherwise(F.col("country")))
+
+
+def unmark_empty_country(silver: DataFrame) -> DataFrame:
+    """Undo mark_empty_country."""
+    return silver.withColumn("country", F.when(F.col("country") == _EMPTY_COUNTRY, "").otherwise(F.col("country")))

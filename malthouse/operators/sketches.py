@@ -40,7 +40,7 @@ def top_heavy_hitters(df: DataFrame, column: str, k: int, min_share: float, trac
     truly holds at least min_share of the rows. Returns (value, estimate).
     """
     sketch = F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked))
-    summary = df.agg(sketch.alias("top"), F.count(column).alias("n"))
+    summary = df.where(F.col(column).isNotNull()).agg(sketch.alias("top"), F.count(column).alias("n"))
     error = 3.5 / tracked
     return (
         summary.select(F.inline("top"), "n")

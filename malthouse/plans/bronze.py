@@ -11,10 +11,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from malthouse.contract import BRONZE_SCHEMA
 from malthouse.functions.jsonkind import keep_last_duplicate_key
-from malthouse.sources.tables import load_table, read_table, write_partitioned
+from malthouse.sources.landed import json_elements
+from malthouse.sources.tables import load_table, read_table, replace_partitions
 from malthouse.workspace import new_workdir
 
 
@@ -26,9 +28,12 @@ def write_bronze_dates(bronze: DataFrame, path: str, dates: Iterable[date] | Non
     leaves no partial date, and rerunning it gives each date exactly once.
     Returns a read of the whole table with the bronze schema.
     """
-    rows = bronze if dates is None else bronze.where(F.col("ingest_date").isin(list(dates)))
-    write_partitioned(rows.select(*BRONZE_SCHEMA.fieldNames()), path, ("ingest_date",), replace="partitions")
-    return read_table(bronze.sparkSession, path, BRONZE_SCHEMA)
+    spark = bronze.sparkSession
+    wanted = None if dates is None else list(dates)
+    rows = bronze if wanted is None else bronze.where(F.col("ingest_date").isin(wanted))
+    processed = rows.select("ingest_date").distinct() if wanted is None else spark.createDataFrame([(d,) for d in wanted], "ingest_date date")
+    replace_partitions(rows.select(*BRONZE_SCHEMA.fieldNames()), path, processed)
+    return read_table(spark, path, BRONZE_SCHEMA)
 
 
 def date_partitioned_bronze_write(
@@ -60,8 +65,8 @@ def json_scan_inferred(spark: SparkSession, tables_dir: str, glob: str = "*.json
 
     The landed files are first written out as a bronze directory (one folder per
     file name) and only the matching folders are read, so the schema comes from
-    those files alone. Each file is read as one variant (a repeated key keeps its
-    last value), its object elements become rows, and the schema is the merge of
+    those files alone. Each record is read as a variant (a repeated key keeps its
+    last value), object records become rows, and the schema is the merge of
     their schemas, computed by a distributed aggregate. A field of mixed or only
     null values is read as a string, as Spark's JSON inference does. The file
     name is a column.
@@ -74,20 +79,26 @@ def json_scan_inferred(spark: SparkSession, tables_dir: str, glob: str = "*.json
     keep_last_duplicate_key(spark)
     # Partition folders are named file_name=<escaped name>; escaping keeps letters,
     # digits and dots, so a name glob such as *.json matches the folder names.
-    files = (
-        spark.read.option("singleVariantColumn", "record").option("multiLine", True).option("basePath", target)
-        .json(f"{target}/file_name={glob}")
-    )
+    files = spark.read.option("basePath", target).text(f"{target}/file_name={glob}", wholetext=True)
     elements = (
-        files.select("file_name", F.explode(F.try_variant_get("record", "$", "array<variant>")).alias("e"))
+        files.select("file_name", F.explode(json_elements("value")).alias("e"))
         .where(F.schema_of_variant("e").startswith("OBJECT"))
         .checkpoint()
     )
     merged = elements.agg(F.schema_of_variant_agg("e").alias("s")).first()["s"]
     if merged is None or not merged.startswith("OBJECT"):
         return elements.select("file_name")
-    ddl = merged.replace("OBJECT<", "STRUCT<").replace(": VOID", ": STRING").replace(": VARIANT", ": STRING")
-    return elements.select(F.try_variant_get("e", "$", ddl).alias("r"), "file_name").select("r.*", "file_name")
+    schema = _with_strings(T._parse_datatype_string(merged.replace("OBJECT<", "STRUCT<")))
+    return elements.select(F.try_variant_get("e", "$", schema.simpleString()).alias("r"), "file_name").select("r.*", "file_name")
+
+
+def _with_strings(kind: T.DataType) -> T.DataType:
+    """The type with string in place of fields that are always null, empty or of mixed types."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_strings(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_strings(kind.elementType))
+    return T.StringType() if isinstance(kind, (T.NullType, T.VariantType)) else kind
 
 
 # Reference SQL (DuckDB, input tables as views): the table written for all dates.

@@ -39,8 +39,14 @@ def write_silver(silver: DataFrame, path: str) -> DataFrame:
     The reread uses the declared schema, so the column order and types are the
     declared ones and every column is nullable.
     """
-    write_partitioned(silver.select(*SILVER_SCHEMA.fieldNames()), path, SILVER_PARTITION, replace="all")
-    return read_table(silver.sparkSession, path, SILVER_SCHEMA)
+    rows = silver_ops.mark_empty_country(silver.select(*SILVER_SCHEMA.fieldNames()))
+    write_partitioned(rows, path, SILVER_PARTITION, replace="all")
+    return read_silver(silver.sparkSession, path)
+
+
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """A written silver table, batch or streamed, with the rows as they were before the write."""
+    return silver_ops.unmark_empty_country(read_table(spark, path, SILVER_SCHEMA))
 
 
 def write_gold(gold: DataFrame, name: str, path: str) -> DataFrame:
@@ -95,7 +101,7 @@ def refresh_gold(
     This is the daily gold step once silver exists: it does not touch bronze.
     The stamp defaults to the silver table's own load stamp.
     """
-    silver = read_table(spark, silver_path, SILVER_SCHEMA)
+    silver = read_silver(spark, silver_path)
     if stamp is None:
         stamp = silver.agg(F.max(SILVER_STAMP).alias("m")).first()["m"]
     return write_gold(gold_ops.gold_rows(silver, stamp), table_name, gold_path)
@@ -154,8 +160,7 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 
 
 # Reference SQL (DuckDB, input tables as views) restating what each query returns.
-_SILVER_AS_READ = ", ".join("NULLIF(country, '') AS country" if f == "country" else f for f in SILVER_FIELDS)
-BRONZE_TO_SILVER_SQL = f"SELECT {_SILVER_AS_READ}, {STAMP_SQL} AS last_updated_silver FROM ({SILVER_ROWS_SQL})"
+BRONZE_TO_SILVER_SQL = f"SELECT {', '.join(SILVER_FIELDS)}, {STAMP_SQL} AS last_updated_silver FROM ({SILVER_ROWS_SQL})"
 SILVER_TO_GOLD_SQL = f"SELECT *, {STAMP_SQL} AS last_updated_gold FROM ({GOLD_ROWS_SQL})"
 MEASURE_TOTAL_SQL = f"SELECT CAST(coalesce(sum(breweries_count), 0) AS BIGINT) AS total_breweries FROM ({GOLD_ROWS_SQL})"
 TABLE_SHAPE_SQL = (

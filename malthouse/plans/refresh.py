@@ -6,6 +6,8 @@ ingest date of the landed files.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from malthouse.plans.layers import write_gold, write_silver
 from malthouse.plans.quality import BRONZE_VALIDATION_SQL, RECORD_TEXT_FIELDS_SQL, validate_dates
 from malthouse.plans.sql_fragments import CLEAN_SELECT_SQL, ELEMENTS_SQL, SILVER_ROWS_SQL
 from malthouse.sources.landed import explode_elements, parse_files
-from malthouse.sources.tables import load_table, write_partitioned
+from malthouse.sources.tables import load_table, replace_partitions
 from malthouse.workspace import new_workdir
 
 def _struct_ddl() -> str:
@@ -25,10 +27,6 @@ def _struct_ddl() -> str:
     return ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in SILVER_SCHEMA.fields if f.name in SILVER_FIELDS)
 
 
-# The control plane: verdicts are one row per feed and date, read on the driver.
-MAX_VERDICT_ROWS = 1_000_000
-
-
 def promoted_records(landed: DataFrame, promoted: DataFrame, contract) -> DataFrame:
     """Bronze rows of the promoted dates: each array element of their files as the 16 text
     fields, with lineage (ingest_date, source_file, record_index, landed_at) and feed."""
@@ -88,10 +86,11 @@ def gated_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Validate each feed's landed dates and promote only clean ones, refreshing silver and gold.
 
     Writes under out_dir: findings/ (the findings of failed dates), promoted/
-    (bronze rows of promoted dates), and per feed <feed>/silver and the gold
-    table at <feed>/gold. A failed date changes neither table. Every write
-    replaces what a rerun of the same dates would write, and the load stamps
-    come from the data, so rerunning gives the same tables.
+    (bronze rows of every date promoted so far), and per feed <feed>/silver and
+    the gold table at <feed>/gold, both built from the base history and
+    promoted/. They are written only for feeds with a date promoted in this run,
+    so a failed date changes neither, also when an earlier run had promoted it.
+    Load stamps come from the data, so rerunning gives the same tables.
     """
     out = out_dir or new_workdir(spark, "refresh")
     landed = load_table(spark, tables_dir, "landed_files")
@@ -101,27 +100,23 @@ def gated_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         landed, load_table(spark, tables_dir, "fetch_runs"), load_table(spark, tables_dir, "page_responses"), contract
     )
     verdicts = verdicts.checkpoint()
-    control = verdicts.select("feed", "ingest_date", "verdict").limit(MAX_VERDICT_ROWS + 1).collect()
-    if len(control) > MAX_VERDICT_ROWS:
-        raise ValueError(f"more than {MAX_VERDICT_ROWS} feed dates to refresh")
-    feeds = sorted({r["feed"] for r in control})
     failed = verdicts.where(F.col("verdict") != 0).select("feed", "ingest_date")
     promoted = verdicts.where(F.col("verdict") == 0).select("feed", "ingest_date")
-    write_partitioned(
-        findings.join(failed, ["feed", "ingest_date"], "left_semi"), f"{out}/findings", ("feed", "ingest_date"),
-        replace="partitions",
+    replace_partitions(
+        findings.join(failed, ["feed", "ingest_date"], "left_semi"), f"{out}/findings", verdicts.select("feed", "ingest_date")
     )
     base_silver = silver_ops.clean_records(bronze).distinct().checkpoint()
-    if any(r["verdict"] == 0 for r in control):
-        rows = promoted_records(landed, promoted, contract).checkpoint()
-        write_partitioned(rows, f"{out}/promoted", ("feed", "ingest_date"), replace="partitions")
-        latest = {r["feed"]: r["m"] for r in rows.groupBy("feed").agg(F.max("landed_at").alias("m")).collect()}
-        new_rows = new_silver_rows(base_silver, rows).checkpoint()
-    else:
-        latest = {}
-        new_rows = spark.createDataFrame([], f"feed string, r struct<{_struct_ddl()}>, first_date date")
-    counts = chain_counts(base_silver, new_rows, verdicts).checkpoint()
-
+    feeds = sorted(r["feed"] for r in promoted.select("feed").distinct().collect())
+    if not feeds:
+        none = spark.createDataFrame([], f"feed string, r struct<{_struct_ddl()}>, first_date date")
+        return chain_counts(base_silver, none, verdicts).orderBy("ingest_date", "feed")
+    rows = promoted_records(landed, promoted, contract).checkpoint()
+    replace_partitions(rows, f"{out}/promoted", promoted)
+    counts = chain_counts(base_silver, new_silver_rows(base_silver, rows).checkpoint(), verdicts).checkpoint()
+
+    so_far = spark.read.schema(rows.schema).parquet(f"{out}/promoted").where(F.col("feed").isin(feeds))
+    new_rows = new_silver_rows(base_silver, so_far).checkpoint()
+    latest = {r["feed"]: r["m"] for r in so_far.groupBy("feed").agg(F.max("landed_at").alias("m")).collect()}
     base_landed = bronze.agg(F.max("landed_at").alias("m")).first()["m"]
     for feed in feeds:
         stamps = [t for t in (base_landed, latest.get(feed)) if t is not None]
@@ -130,11 +125,15 @@ def gated_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         silver = silver_ops.with_load_stamp(base_silver.unionByName(added), SILVER_STAMP, stamp)
         safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in feed)
         write_silver(silver, f"{out}/{safe}/silver")
-        name = "gold_" + out.rsplit("-", 1)[-1] + "_" + safe.replace("-", "_")
-        write_gold(gold_ops.gold_rows(silver, stamp), name, f"{out}/{safe}/gold")
+        write_gold(gold_ops.gold_rows(silver, stamp), gold_table_name(out, feed), f"{out}/{safe}/gold")
     return counts.orderBy("ingest_date", "feed")
 
 
+def gold_table_name(out_dir: str, feed: str) -> str:
+    """The catalog name of a feed's gold table: the same for every run into `out_dir`."""
+    return "gold_" + hashlib.sha256(f"{out_dir.rstrip('/')}/{feed}".encode()).hexdigest()[:16]
+
+
 # Reference SQL (DuckDB, input tables as views) restating what the refresh returns.
 _PROMOTED_SQL = (
     f"SELECT el.feed, el.ingest_date, {RECORD_TEXT_FIELDS_SQL} FROM ({ELEMENTS_SQL}) el "

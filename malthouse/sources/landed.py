@@ -5,70 +5,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from malthouse.functions.jsonkind import parse_json_document
+from malthouse.functions.jsonkind import keep_last_duplicate_key
 
-ELEMENTS = "array<variant>"
+# A parser stops after the first JSON value. This one is put behind the text, so
+# whatever else follows that value makes the whole invalid.
+_END = "end of text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Spread file rows over the cluster's cores when the scan yields fewer splits than cores.
+def _bounded(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f', ["{_END}"]]'))
 
-    A file table of few large rows may arrive as a single Parquet row group, which
-    would leave one task to parse every file. A large table already has many
-    splits and is left as it is, so no shuffle is added at scale.
+
+def json_elements(text: Column | str) -> Column:
+    """The elements of a text that is one JSON array, as variants; NULL for any other text.
+
+    Each element is a variant of its own, so only a single record, not the whole
+    array, has to stay within a variant's size limit.
     """
-    if files.isStreaming:
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
+    c = F.col(text) if isinstance(text, str) else text
+    parsed = F.from_json(_bounded(c), "array<array<variant>>", _STRICT)
+    ended = (F.size(parsed) == 2) & (F.try_variant_get(F.get(F.get(parsed, 1), 0), "$", "string") == _END)
+    return F.when(ended, F.get(parsed, 0))
 
 
 def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
-    """Add `doc` (the file parsed as one JSON value, NULL if invalid) and `doc_kind`.
+    """Add `elements` (the records of a JSON array, else NULL) and `doc_kind` (NULL if invalid).
 
-    A repeated key inside an object keeps its last value. Parsing is CPU work,
-    so few large file rows are first spread over the cores.
+    A repeated key inside an object keeps its last value. A table of few large
+    file rows arrives in one piece, so the rows are first dealt to all tasks.
     """
-    files = spread(files)
-    doc = parse_json_document(files.sparkSession, content)
-    return files.withColumn("doc", doc).withColumn("doc_kind", document_kind(F.col(content), F.col("doc")))
-
+    keep_last_duplicate_key(files.sparkSession)
+    dealt = files if files.isStreaming else files.repartition(F.xxhash64(content))
+    return dealt.withColumn("elements", json_elements(content)).withColumn("doc_kind", document_kind(F.col(content), F.col("elements")))
 
-# The JSON type of a valid document, by the first character after leading white space.
-_FIRST_CHAR_KINDS = {"[": "array", "{": "object", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+# The JSON type of a valid text that is not an array, by its first character after white space.
+_FIRST_CHAR_KINDS = {"{": "object", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
-def document_kind(text: Column, doc: Column) -> Column:
-    """The JSON type of a whole parsed document (NULL when it is not valid JSON).
 
-    Read from the text's first significant character, which costs the same for
-    a document of any size (the schema of a large array would not).
-    """
+def document_kind(text: Column, elements: Column) -> Column:
+    """The JSON type of a whole text (NULL when it is not one valid JSON value)."""
     first = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
-    expr = None
+    kind = F.lit("number")
     for ch, name in _FIRST_CHAR_KINDS.items():
-        expr = F.when(first == ch, name) if expr is None else expr.when(first == ch, name)
-    return F.when(doc.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise("number"))
-
-
-def elements_of(doc: Column) -> Column:
-    """The elements of a parsed JSON array (NULL when the document is not an array)."""
-    return F.try_variant_get(doc, "$", ELEMENTS)
-
-
-def array_length_of_text(content: Column | str) -> Column:
-    """Number of top-level elements when a text is a JSON array, else NULL.
-
-    A streaming count that does not build the elements; for counting only.
-    """
-    c = F.col(content) if isinstance(content, str) else content
-    return F.json_array_length(c).cast("bigint")
+        kind = F.when(first == ch, name).otherwise(kind)
+    valid = F.try_variant_get(F.try_parse_json(_bounded(text)), "$[1][0]", "string") == _END
+    return F.when(elements.isNotNull(), "array").when(valid & (first != "["), kind)
 
 
 def explode_elements(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per array element: the kept columns, record_index (0-based) and the element `e`."""
-    return parsed.select(*keep, F.posexplode(elements_of(F.col("doc"))).alias("record_index", "e")).withColumn(
+    return parsed.select(*keep, F.posexplode("elements").alias("record_index", "e")).withColumn(
         "record_index", F.col("record_index").cast("int")
     )

@@ -19,6 +19,7 @@ spark.read.format("paged_directory").option("url", ...).load().
 from __future__ import annotations
 
 import glob
+import http.client
 import json
 import math
 import os
@@ -54,6 +55,8 @@ def _get(url: str, timeout: float) -> tuple[int, str]:
             return response.status, response.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", "replace")
+    except (OSError, http.client.HTTPException) as err:  # refused, reset, cut short or timed out
+        return 0, str(err)
 
 
 def fetch_text(url: str, kind: str, page: int | None, per_page: int | None, timeout: float, retries: int) -> str:

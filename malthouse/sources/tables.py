@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from malthouse.workspace import table_path
@@ -42,6 +43,26 @@ def write_partitioned(
     )
 
 
+def replace_partitions(df: DataFrame, path: str, processed: DataFrame) -> None:
+    """Replace the partitions named by the rows of `processed` with the rows of `df`.
+
+    The columns of `processed` partition the table. A processed partition for which `df` has
+    no rows is overwritten with an empty one, so nothing of an earlier run stays
+    behind; all other partitions are left alone.
+    """
+    spark, keys = df.sparkSession, processed.columns
+    write_partitioned(df, path, keys, replace="partitions")
+    fields = T.StructType([f for f in df.schema.fields if f.name not in keys])
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    present = df.select(*keys).distinct()
+    same = [df[k].eqNullSafe(processed[k]) for k in keys]
+    for row in processed.distinct().join(present, same, "left_anti").select(*[F.col(k).cast("string") for k in keys]).collect():
+        folder = "/".join([path, *(escape(k, row[k]) for k in keys)])
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        if location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+            spark.createDataFrame([], fields).write.mode("overwrite").parquet(folder)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a written table with its declared schema, in the declared column order.
 
@@ -56,6 +77,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _quote_table(name: str) -> str:
+    """A table name with each of its parts (catalog, schema, table) quoted."""
+    return ".".join(_quote(part) for part in name.split("."))
+
+
 def _normalise_location(spark: SparkSession, path: str) -> str:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -73,12 +99,12 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, path: str
         have = [(f.name, f.dataType.simpleString()) for f in existing.fields]
         if want != have:
             raise ValueError(f"table {name} exists with schema {have}, expected {want}")
-        location = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_table(name)}").where("col_name = 'Location'").collect()
         if location and location[0]["data_type"].rstrip("/") != _normalise_location(spark, path):
             raise ValueError(f"table {name} exists at {location[0]['data_type']}, expected {path}")
         return
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING {fmt} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {_quote_table(name)} ({columns}) USING {fmt} LOCATION '{path}'")
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:

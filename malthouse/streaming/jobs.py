@@ -8,21 +8,18 @@ processes only input that arrived since.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from malthouse.contract import GOLD_COUNT, GOLD_KEYS, SILVER_FIELDS, SILVER_SCHEMA, SILVER_STAMP
 from malthouse.operators import quality as q
 from malthouse.operators import silver as silver_ops
-from malthouse.shipping import ship_by_value
 from malthouse.sources.current_table import VersionedTable
 from malthouse.sources.landed import parse_files
+from malthouse.sources.tables import read_table
 from malthouse.functions.timeutil import MICROS_PER_DAY, utc_day_start_micros
 
 
@@ -49,7 +46,7 @@ def stream_silver(bronze: DataFrame, silver_path: str, checkpoint: str) -> DataF
     use the RocksDB state store provider, which keeps this state on disk.
     """
     cleaned = silver_ops.clean_records(bronze).dropDuplicates(list(SILVER_FIELDS))
-    stamped = cleaned.withColumn(SILVER_STAMP, F.date_trunc("second", F.current_timestamp()))
+    stamped = silver_ops.mark_empty_country(cleaned).withColumn(SILVER_STAMP, F.date_trunc("second", F.current_timestamp()))
     _run(
         stamped.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -58,7 +55,7 @@ def stream_silver(bronze: DataFrame, silver_path: str, checkpoint: str) -> DataF
         .outputMode("append")
     )
     spark = bronze.sparkSession
-    return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*SILVER_SCHEMA.fieldNames())
+    return silver_ops.unmark_empty_country(read_table(spark, silver_path, SILVER_SCHEMA))
 
 
 GOLD_COUNTS_SCHEMA = T.StructType(
@@ -99,31 +96,6 @@ def stream_gold_counts(bronze: DataFrame, table_root: str, checkpoint: str) -> D
 
 
 CUTOFF_OUTPUT = "ingest_date date, n_rows long, dropped long"
-CUTOFF_STATE = "n_rows long, dropped long, final boolean"
-
-
-def _cutoff_counter():
-    def count(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (day,) = key
-        n_rows, dropped, final = state.get if state.exists else (0, 0, False)
-        if state.hasTimedOut:
-            state.update((n_rows, dropped, True))
-            yield pd.DataFrame({"ingest_date": [day], "n_rows": [n_rows], "dropped": [dropped]})
-            return
-        seen = False
-        for pdf in batches:
-            on_time = pdf["on_time"].astype(bool)
-            n_rows += int(on_time.sum())
-            dropped += int((~on_time).sum())
-            seen = True
-            deadline_ms = int(pdf["deadline_ms"].iloc[0])
-        state.update((n_rows, dropped, final))
-        if seen and not final:
-            state.setTimeoutTimestamp(deadline_ms)
-        yield pd.DataFrame({"ingest_date": [day], "n_rows": [n_rows], "dropped": [dropped]})
-
-    return count
-
 
 def stream_late_cutoff_counts(
     bronze: DataFrame, table_root: str, checkpoint: str, lateness: timedelta = timedelta(days=1)
@@ -131,24 +103,15 @@ def stream_late_cutoff_counts(
     """Daily row counts over the landing stream, dropping rows that land too late.
 
     A row counts when landed_at < ingest_date (00:00 UTC) + 1 day + lateness;
-    the others of the date are counted as dropped. The event time is landed_at;
-    a day is finalised when the watermark passes its cut-off (an event-time
-    timeout), after which its n_rows cannot change. Counts are merged into a
-    versioned table keyed by ingest_date.
+    the others of the date are counted as dropped. Whether a row is late depends
+    on its own times only, so the counts do not depend on the order of arrival.
+    Counts are merged into a versioned table keyed by ingest_date.
     """
     spark = bronze.sparkSession
     lateness_micros = int(lateness.total_seconds() * 1_000_000)
     deadline = utc_day_start_micros(F.col("ingest_date")) + F.lit(MICROS_PER_DAY + lateness_micros)
-    rows = bronze.select(
-        "ingest_date",
-        "landed_at",
-        (F.unix_micros("landed_at") < deadline).alias("on_time"),
-        F.floor(deadline / 1000).cast("long").alias("deadline_ms"),
-    ).withWatermark("landed_at", "0 seconds")
-    ship_by_value(__name__)
-    counts = rows.groupBy("ingest_date").applyInPandasWithState(
-        _cutoff_counter(), CUTOFF_OUTPUT, CUTOFF_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    on_time = F.coalesce(F.unix_micros("landed_at") < deadline, F.lit(False))
+    counts = bronze.groupBy("ingest_date").agg(F.count_if(on_time).alias("n_rows"), F.count_if(~on_time).alias("dropped"))
     table = VersionedTable(spark, table_root, T._parse_datatype_string(CUTOFF_OUTPUT))
     _run(
         counts.writeStream.outputMode("update")

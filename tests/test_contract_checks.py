@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import array_text, field_rules, landed, record
 from malthouse.contract import load_contract
 from malthouse.operators import quality as q
+from malthouse.plans.quality import record_counts
 from malthouse.sources.landed import explode_elements, parse_files
 
 DAY = dt.date(2026, 2, 16)
@@ -46,13 +47,30 @@ def test_malformed_files(spark):
         ("f/empty.json", "f", DAY, ""),
         ("f/object.json", "f", DAY, json.dumps(record(0))),
         ("f/none.json", "f", DAY, "[]"),
+        ("f/twice.json", "f", DAY, array_text([record(0)]) + array_text([record(1)])),
+        ("f/words.json", "f", DAY, "[1] and more"),
+        ("f/closed.json", "f", DAY, "[1]]"),
+        ("f/quotes.json", "f", DAY, "['a']"),
     ]
     got = findings(spark, files)
     assert got == [
+        ("f/closed.json", None, None, "malformed_file", None, None),
         ("f/empty.json", None, None, "malformed_file", None, None),
         ("f/object.json", None, None, "malformed_file", None, "object"),
+        ("f/quotes.json", None, None, "malformed_file", None, None),
         ("f/trunc.json", None, None, "malformed_file", None, None),
+        ("f/twice.json", None, None, "malformed_file", None, None),
+        ("f/words.json", None, None, "malformed_file", None, None),
     ]
+    counts = {r.file_name: r.n_records for r in record_counts(landed(spark, files)).collect()}
+    assert counts == {name: 0 if name == "f/none.json" else None for name, *_ in files}
+
+
+def test_a_large_array_keeps_its_records(spark):
+    record_text = F.format_string('{"a": "%1000d"}', F.col("id"))
+    text = F.concat(F.lit("["), F.array_join(F.array_repeat(record_text, 20_000), ","), F.lit("]"))
+    big = spark.range(1).select(F.lit("f/big.json").alias("file_name"), text.alias("content"))
+    assert explode_elements(parse_files(big), ["file_name"]).count() == 20_000
 
 
 def test_repeated_key_keeps_last_value(spark):

@@ -55,3 +55,17 @@ def test_clean_date_promoted_failed_date_untouched_and_rerun_stable(spark):
     first = sorted_rows(silver)
     refresh.gated_refresh(spark, tables, out)
     assert sorted_rows(spark.read.parquet(f"{out}/f/silver")) == first
+
+
+def test_a_defect_in_a_promoted_date_leaves_silver_and_gold_alone(spark):
+    tables, out = new_workdir(spark, "t-defect-in"), new_workdir(spark, "t-defect-out") + "/any name, 1"
+    make_tables(spark, tables)
+    refresh.gated_refresh(spark, tables, out)
+    before = [sorted_rows(spark.read.parquet(f"{out}/f/{t}")) for t in ("silver", "gold")]
+    path = os.path.join(tables, "landed_files.parquet")
+    # made-up damage: the promoted date's file now has text after its array
+    damaged = spark.read.parquet(path).withColumn("content", F.concat("content", F.lit("[]"))).checkpoint()
+    damaged.write.mode("overwrite").parquet(path)
+    rows = refresh.gated_refresh(spark, tables, out).collect()
+    assert [(r.promoted, r.silver_rows) for r in rows] == [(False, 3), (False, 3)]
+    assert [sorted_rows(spark.read.parquet(f"{out}/f/{t}")) for t in ("silver", "gold")] == before

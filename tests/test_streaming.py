@@ -31,8 +31,7 @@ def test_silver_stream_survives_restart_without_duplicates(spark, sf0001):
     stream = staged(spark, bronze, f"{work}/in", rest)
     out = jobs.stream_silver(stream, f"{work}/silver", f"{work}/ck")
     got = out.drop("last_updated_silver")
-    # A partitioned table stores an empty country like a missing one.
-    want = silver_ops.clean_records(bronze).withColumn("country", F.expr("nullif(country, '')")).distinct()
+    want = silver_ops.clean_records(bronze).distinct()
     assert got.count() == got.distinct().count()
     assert sorted_rows(got.select(*SILVER_FIELDS)) == sorted_rows(want)
 
@@ -81,3 +80,15 @@ def test_file_validation_stream_emits_each_file_once_across_restarts(spark, data
         out = jobs.stream_file_validation(stream, contract, f"{work}/findings", f"{work}/ck")
     want = quality.type_violations(spark, tables)
     assert sorted_rows(out) == sorted_rows(want.select(*out.columns))
+
+
+def test_late_cutoff_counts_do_not_depend_on_arrival_order(spark):
+    day = dt.date(2026, 2, 2)
+    # made-up landings, one per micro-batch: equal times, and an early one that arrives last
+    times = [dt.datetime(2026, 2, 2, 18)] * 3 + [dt.datetime(2026, 2, 9), dt.datetime(2026, 2, 2, 7)]
+    work = new_workdir(spark, "t-stream-order")
+    for i, t in enumerate(times):
+        spark.createDataFrame([(day, t)], "ingest_date date, landed_at timestamp").coalesce(1).write.mode("append").parquet(f"{work}/in")
+    stream = spark.readStream.schema("ingest_date date, landed_at timestamp").option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    got = jobs.stream_late_cutoff_counts(stream, f"{work}/counts", f"{work}/ck")
+    assert [tuple(r) for r in got.collect()] == [(day, 4, 1)]

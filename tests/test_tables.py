@@ -12,7 +12,7 @@ from helpers import sorted_rows
 from malthouse.contract import GOLD_SCHEMA, SILVER_SCHEMA
 from malthouse.plans import bronze as bronze_plans
 from malthouse.plans import layers
-from malthouse.sources.tables import ensure_table, overwrite_table
+from malthouse.sources.tables import ensure_table, overwrite_table, replace_partitions
 from malthouse.workspace import new_workdir
 
 STAMP = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -87,3 +87,27 @@ def test_replacing_silver_removes_a_vanished_country(spark, sf0001):
     table = layers.write_silver(silver_ops.silver_rows(rest, STAMP), path)
     assert not os.path.exists(os.path.join(path, "country=aldermark"))
     assert table.where(F.col("country") == "aldermark").count() == 0
+
+
+def test_a_processed_partition_without_rows_is_emptied(spark):
+    path = new_workdir(spark, "t-replace") + "/t"
+    schema = "v int, day string"
+    days = lambda *names: spark.createDataFrame([(n,) for n in names], "day string")
+    replace_partitions(spark.createDataFrame([(1, "a b"), (2, "b"), (3, "c")], schema), path, days("a b", "b", "c"))
+    replace_partitions(spark.createDataFrame([(4, "b")], schema), path, days("a b", "b", "d"))
+    assert sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).collect()) == [(3, "c"), (4, "b")]
+
+
+def test_silver_keeps_empty_and_missing_countries_apart(spark):
+    rows = [tuple(c if f.name == "country" else None for f in SILVER_SCHEMA.fields) for c in ("", None, "aldermark")]
+    back = layers.write_silver(spark.createDataFrame(rows, SILVER_SCHEMA), new_workdir(spark, "t-country") + "/silver")
+    assert sorted((r.country for r in back.collect()), key=repr) == ["", "aldermark", None]
+
+
+def test_a_table_name_may_name_its_schema(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS malthouse_names")
+    schema, path = spark.range(1).schema, new_workdir(spark, "t-names") + "/t"
+    ensure_table(spark, "malthouse_names.gold", schema, path)
+    ensure_table(spark, "malthouse_names.gold", schema, path)
+    assert spark.table("malthouse_names.gold").count() == 0
+    spark.sql("DROP TABLE malthouse_names.gold")
