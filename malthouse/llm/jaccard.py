@@ -69,11 +69,10 @@ def shingle_components(
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     described = texts.mapInArrow(describe, "id bigint, n bigint, s1 bigint, s2 bigint, keys binary").checkpoint()
-    sets = (
-        described.where("n > 0 AND id IS NOT NULL").groupBy("n", "s1", "s2")
-        .agg(F.min(F.struct("id", "keys")).alias("first")).select("n", "s1", "s2", "first.*").checkpoint()
-    )
-    groups = components(_shared_lists(sets, buckets)).checkpoint()
+    held = described.where("n > 0 AND id IS NOT NULL")
+    sets = held.groupBy("n", "s1", "s2").agg(F.min("id").alias("id"))
+    groups = components(_shared_lists(held, buckets))
+    groups = groups.join(sets.select(F.col("id").alias("node")).distinct(), "node").checkpoint()  # one of equal sets
     links = _verified(groups, texts, shingle_words, percent, block_sets, 8 * buckets)
     linked = components(links)
     labels = sets.join(linked, sets["id"] == linked["node"], "left").select(

@@ -259,7 +259,7 @@ def test_perspectives(spark):
 
 def test_shared_lines(spark):
     rng = random.Random(5)
-    text = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
     menu, copied = "Home About Contact page 7", "\n".join(text(20) for _ in range(5))
     rows = [(i, f"{menu.replace('7', str(i))}\n{text(40)}", None, "a") for i in range(30)]
     rows += [(100 + i, copied + f"\nsigned {text(2)}", None, "a") for i in range(60)]  # near copies
