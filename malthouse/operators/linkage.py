@@ -35,9 +35,9 @@ def components(edges: DataFrame) -> DataFrame:
     only has an edge to itself is its own component.
     """
     checkpoint_root(edges.sparkSession)
-    ends = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
+    ends = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL").distinct().checkpoint()  # read twice
     nodes = ends.select(F.col("a").alias("node")).union(ends.select("b")).distinct()
-    star = ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    star = ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     seen = None
     while True:
         state = star.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
