@@ -172,10 +172,12 @@ def _shared_lists(sets: DataFrame, buckets: int) -> DataFrame:
             keys, firsts = keys[own], firsts[own]
             cuts = slices_of(keys, buckets)
             full = np.flatnonzero(np.diff(cuts))
+            # Within a bucket the entries go by id, because runs of equal ids compress well.
+            by_id = [cuts[b] + np.argsort(firsts[cuts[b] : cuts[b + 1]], kind="stable") for b in full]
             yield pa.record_batch({
                 "bucket": pa.array(full, pa.int32()),
-                "keys": pa.array([keys[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
-                "ids": pa.array([firsts[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
+                "keys": pa.array([keys[at].tobytes() for at in by_id], pa.binary()),
+                "ids": pa.array([firsts[at].tobytes() for at in by_id], pa.binary()),
             })
 
     def meet(table: pa.Table) -> pa.Table:
