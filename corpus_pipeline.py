@@ -25,8 +25,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (80 % of 5-word shingles)."""
-    groups = shingle_components(docs, shingle_words=5, percent=80)
+    """Keep the document with the smallest id of each group of near copies (90 % of 5-word shingles)."""
+    groups = shingle_components(docs, shingle_words=5, percent=90)
     later = groups.where("component_id < doc_id").select("doc_id").distinct()
     first = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
     # Rows that repeat an id are one document; rows without an id are documents of their own.
