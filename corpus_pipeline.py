@@ -29,6 +29,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     groups = shingle_components(docs, shingle_words=5, percent=90)
     later = groups.where("component_id < doc_id").select("doc_id").distinct()
     first = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    if docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return first
     # Rows that repeat an id are one document; rows without an id are documents of their own.
     return first.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(first.where("doc_id IS NULL"))
 
