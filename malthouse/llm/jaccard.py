@@ -3,16 +3,17 @@
 The join never forms the pairs of a group of copies:
 
 1. Equal shingle sets become one set, held by its smallest document id.
-2. Index lists by position: a set in hash order is cut into parts, slightly
-   more of them than two linked sets can have differing shingles. Linked sets
-   therefore agree on whole parts, and only sets that share a list of such a
-   part can be linked; every other list is skipped. The lists' members are
-   tied to the first one, which gives groups that no link leaves.
-3. Within a group one set's overlaps with all others are counted through an
+2. A set links only if another one has nearly all of its shingles. Sets with too
+   many shingles of their own, as most documents have, are skipped from here on.
+3. Index lists by position: the shingles of a set are put in order of rarity.
+   Two linked sets share one of their first few, so only these positions are
+   indexed and the long lists of common passages are skipped. The lists' members
+   are tied to the first one, which gives groups that no link leaves.
+4. Within a group one set's overlaps with all others are counted through an
    inverted index. The overlaps of a similar set are derived from them by
    adding and subtracting the lists of the few shingles in which they differ.
    Sets whose remaining partners are all in their own component are skipped.
-4. A group too large for one task is cut into blocks, and every pair of blocks
+5. A group too large for one task is cut into blocks, and every pair of blocks
    is compared by a task of its own, so no link is lost.
 """
 
@@ -32,9 +33,8 @@ from malthouse.workspace import checkpoint_root
 
 ship_by_value(__name__)
 
-_SPARE = 2  # parts beyond what linked sets need to agree on one
-_LONG_SET = 60  # from this size on, parts of fewer than three shingles are too common to be keys
 _SALT = np.uint64(0xA0761D6478BD642F)
+_HALF_OF_ALL = np.uint64(1 << 40)  # a bit that half of all shingle hashes have
 
 
 def shingle_components(
@@ -64,16 +64,24 @@ def shingle_components(
                 "n": pa.array([len(s) for s in sets], pa.int64()),
                 "s1": pa.array([_digest(s, np.uint64(0)) for s in sets], pa.int64()),
                 "s2": pa.array([_digest(s, _SALT) for s in sets], pa.int64()),
-                "keys": pa.array([_part_keys(s, percent).tobytes() for s in sets], pa.binary()),
+                "hash": batch.column(2),
             })
 
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    described = texts.mapInArrow(describe, "id bigint, n bigint, s1 bigint, s2 bigint, keys binary").checkpoint()
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
+    described = texts.mapInArrow(describe, "id bigint, n bigint, s1 bigint, s2 bigint, hash bigint").checkpoint()
     held = described.where("n > 0 AND id IS NOT NULL")
-    sets = held.groupBy("n", "s1", "s2").agg(F.min("id").alias("id"))
-    groups = components(_shared_lists(held, buckets))
-    groups = groups.join(sets.select(F.col("id").alias("node")).distinct(), "node").checkpoint()  # one of equal sets
-    links = _verified(groups, texts, shingle_words, percent, block_sets, 8 * buckets)
+    sets = held.groupBy("n", "s1", "s2").agg(F.min(F.struct("id", "hash")).alias("first")).select("n", "s1", "s2", "first.*").checkpoint()
+    own = _own_shingles(texts, shingle_words, buckets)
+    # A linked set misses at most this share of its shingles in the other one.
+    linkable = F.coalesce("own", F.lit(0)) * 100 <= F.col("n") * (100 - percent)
+    likely = sets.join(own, sets["s1"] == own["digest"], "left").where(linkable).select("id", "hash", F.col("s1").alias("node"))
+    likely = texts.join(likely, ["id", "hash"]).select("node", "id", "text").dropDuplicates(["node"]).checkpoint()
+    groups = components(_shared_lists(_rare_shingles(likely, shingle_words, percent, buckets), buckets)).checkpoint()
+    links = _verified(groups, likely, shingle_words, percent, block_sets, 8 * buckets)
+    # An id with several texts ties their sets.
+    several = held.groupBy("id").agg(F.min("s1").alias("low"), F.max("s1").alias("high")).where("low < high").select(F.col("id").alias("a"))
+    tied = held.join(several, held["id"] == several["a"]).select("a", "n", "s1", "s2").join(sets, ["n", "s1", "s2"])
+    links = links.union(tied.select("a", F.col("id").alias("b")))
     linked = components(links)
     labels = sets.join(linked, sets["id"] == linked["node"], "left").select(
         "n", "s1", "s2", F.coalesce("component", "id").alias("component_id")
@@ -94,42 +102,92 @@ def _digest(shingles: np.ndarray, salt: np.uint64) -> int:
     return int(mix(shingles ^ salt).sum(dtype=np.uint64).view(np.int64))
 
 
-def _size_steps(most: int) -> list[int]:
-    """Set sizes that part the sizes into classes, each about a third larger than the one before."""
-    steps = [1]
-    while steps[-1] <= most:
-        steps.append(max(steps[-1] + 1, steps[-1] * 13 // 10))
-    return steps
+def _own_shingles(texts: DataFrame, shingle_words: int, buckets: int) -> DataFrame:
+    """How many shingles no other set has: (digest of the set, own), for sets with at least one.
 
+    Only half of all shingles are looked at, by their hash, so own is a lower
+    bound. Rows are packed: one per task, or bucket, and range of hashes.
+    """
 
-def _part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One key per index list of a set.
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (_shingles(t, shingle_words) for t in texts_of(batch.column(1)))
+            sets = {_digest(s, np.uint64(0)): s[(s & _HALF_OF_ALL) != 0] for s in found}
+            shingles = np.concatenate([*sets.values(), np.empty(0, np.uint64)])
+            holders = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()])
+            yield _packed(shingles, shingles.astype(np.uint32), holders, buckets)
 
-    Of two linked sets the smaller one has at least percent/100 of their union,
-    so they differ in at most size * (100 - percent) / percent shingles. They
-    meet in the size class of the smaller one, which fixes the number of parts:
-    that many and three more, so at least three parts agree. Sparse parts are
-    common to unrelated sets and left out where a set has at most two of them.
+    def meet(table: pa.Table) -> pa.Table:
+        shingles, holders = _unpacked(table, np.uint32)
+        order = np.lexsort((holders, shingles))
+        shingles, holders = shingles[order], holders[order]
+        new = np.concatenate(([True], shingles[1:] != shingles[:-1]))
+        last = np.append(np.flatnonzero(new)[1:], len(new)) - 1
+        single = holders[new] == holders[last]  # equal sets in several tasks are one holder
+        sets, counts = np.unique(holders[new][single], return_counts=True)
+        return pa.Table.from_batches([_packed(sets.view(np.uint64), counts.astype(np.uint32), sets, buckets)])
+
+    def add(table: pa.Table) -> pa.Table:
+        counts, holders = _unpacked(table, np.uint32)
+        sets, place = np.unique(holders, return_inverse=True)
+        own = np.bincount(place, counts, len(sets)).astype(np.int64)
+        return pa.table({"digest": pa.array(sets, pa.int64()), "own": pa.array(own, pa.int64())})
+
+    schema = "bucket int, items binary, holders binary"
+    met = texts.where("id IS NOT NULL").mapInArrow(send, schema).groupBy("bucket").applyInArrow(meet, schema)
+    return met.groupBy("bucket").applyInArrow(add, "digest bigint, own bigint")
+
+
+def _rare_shingles(sets: DataFrame, shingle_words: int, percent: int, buckets: int) -> DataFrame:
+    """The shingles under which each set is indexed: (id, keys), where id is the set's node.
+
+    All sets order their shingles alike, from the rarest to the most common.
+    A linked set has all but `percent` / 100 of a set's shingles, so one more
+    than it can miss are enough to meet it.
     """
-    n = len(shingles)
-    if not n:
-        return np.empty(0, np.uint64)
-    steps = _size_steps(n)
-    keys = []
-    for i in range(len(steps) - 1):
-        if steps[i + 1] * 100 <= percent * n:  # every set of this class is too small
-            continue
-        differing = (steps[i + 1] - 1) * (100 - percent) // percent
-        parts = differing + 1 + (_SPARE if differing else 0)
-        cuts = slices_of(shingles, parts)
-        counts = np.diff(cuts)
-        sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(shingles ^ _SALT), dtype=np.uint64)))
-        held = sums[cuts[1:]] - sums[cuts[:-1]]
-        sparse = counts < (3 if steps[i] >= _LONG_SET else 1)
-        use = ~sparse if sparse.sum() <= (_SPARE if differing else 0) else np.ones(parts, bool)
-        place = np.uint64(i << 40) + np.arange(parts, dtype=np.uint64)
-        keys.append(mix(held + mix(place + np.uint64(1)))[use])
-    return np.concatenate(keys)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_shingles(t, shingle_words) for t in texts_of(batch.column(1))]
+            shingles = np.concatenate([*found, np.empty(0, np.uint64)])
+            yield _packed(shingles, shingles, np.repeat(batch.column(0).to_numpy(), [len(s) for s in found]), buckets)
+
+    def count(table: pa.Table) -> pa.Table:
+        shingles, holders = _unpacked(table, np.uint64)
+        _, place, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        rarity = np.minimum(counts, 0xFFFF).astype(np.uint64)[place] << np.uint64(48)
+        return pa.Table.from_batches([_packed(holders.view(np.uint64), rarity | shingles >> np.uint64(16), holders, buckets)])
+
+    def choose(table: pa.Table) -> pa.Table:
+        keys, holders = _unpacked(table, np.uint64)
+        order = np.lexsort((keys, holders))
+        keys, holders = keys[order], holders[order]
+        nodes, starts, sizes = np.unique(holders, return_index=True, return_counts=True)
+        chosen = [mix(keys[a : a + n * (100 - percent) // 100 + 1]).tobytes() for a, n in zip(starts, sizes)]
+        return pa.table({"id": pa.array(nodes, pa.int64()), "keys": pa.array(chosen, pa.binary())})
+
+    schema = "bucket int, items binary, holders binary"
+    counted = sets.select("node", "text").mapInArrow(send, schema).groupBy("bucket").applyInArrow(count, schema)
+    return counted.groupBy("bucket").applyInArrow(choose, "id bigint, keys binary").checkpoint()
+
+
+def _packed(hashes: np.ndarray, items: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Items and their holders, one row for each range of hashes that has some."""
+    order = np.argsort(hashes, kind="stable")
+    cuts = slices_of(hashes[order], buckets)
+    full = np.flatnonzero(np.diff(cuts))
+    parts = [np.sort(order[cuts[b] : cuts[b + 1]]) for b in full]  # runs of equal holders compress well
+    return pa.record_batch({
+        "bucket": pa.array(full, pa.int32()),
+        "items": pa.array([items[at].tobytes() for at in parts], pa.binary()),
+        "holders": pa.array([holders[at].tobytes() for at in parts], pa.binary()),
+    })
+
+
+def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All items and holders of packed rows."""
+    join = lambda name, dtype: np.concatenate([np.frombuffer(x, dtype) for x in table[name].to_pylist()])
+    return join("items", kind), join("holders", np.int64)
 
 
 def _first_of_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -191,14 +249,14 @@ def _shared_lists(sets: DataFrame, buckets: int) -> DataFrame:
 
 
 def _verified(
-    groups: DataFrame, texts: DataFrame, shingle_words: int, percent: int, block_sets: int, tasks: int
+    groups: DataFrame, sets: DataFrame, shingle_words: int, percent: int, block_sets: int, tasks: int
 ) -> DataFrame:
     """Links (a, b) that connect exactly the sets of each group that true links connect."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_sets).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = groups.join(sizes, "component").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = F.struct("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    rows = placed.join(texts, placed["node"] == texts["id"]).select(
+    rows = placed.join(sets, "node").select(
         F.pmod(F.xxhash64(cell), F.lit(tasks)).alias("task"), F.to_json(cell).alias("cell"), F.col("own"), "id", "text"
     )
 

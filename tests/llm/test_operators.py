@@ -11,7 +11,7 @@ import pytest
 
 from malthouse.llm import warc
 from malthouse.llm.dialogues import rotate_perspectives
-from malthouse.llm.jaccard import _links, _part_keys, shingle_components
+from malthouse.llm.jaccard import _links, _rare_shingles, shingle_components
 from malthouse.llm.language import codewords, predict_languages, train_languages
 from malthouse.llm.licenses import scan_licenses
 from malthouse.llm.lines import drop_shared_lines, line_verdicts
@@ -93,15 +93,25 @@ def test_jaccard_components(spark, size, percent, block):
     assert [r.component_id for r in found if r.doc_id is None] == [None]
 
 
-def test_linked_sets_always_share_an_index_list():
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_always_share_an_index_list(spark, percent):
     rng = np.random.default_rng(0)
+    rows = []
     for n in [*range(1, 60), 200, 1000]:
-        for percent in (80, 90):
-            differ = n * (100 - percent) // percent
-            for _ in range(5):
-                values = np.unique(rng.integers(0, 1 << 63, n + differ, dtype=np.uint64))
-                small = np.sort(rng.permutation(values)[:n])
-                assert set(_part_keys(small, percent)) & set(_part_keys(values, percent)), (n, percent)
+        for _ in range(5):
+            # Made-up words, most of them common to many sets; the larger set is as different as a link allows.
+            words = [str(w) for w in rng.permutation(3000)[: n + n * (100 - percent) // percent]]
+            rows += [(len(rows), " ".join(words[:n])), (len(rows) + 1, " ".join(rng.permutation(words)))]
+    sets = spark.createDataFrame(rows, "node bigint, text string")
+    keys = {r.id: set(np.frombuffer(r["keys"], np.uint64)) for r in _rare_shingles(sets, 1, percent, 4).collect()}
+    assert len(keys) == len(rows)
+    assert all(keys[i] & keys[i + 1] for i in range(0, len(rows), 2))
+
+
+def test_ids_with_several_texts_tie_their_copies(spark):
+    rows = [(3, "a b c d"), (4, "e f g h"), (5, "a b c d"), (5, "e f g h"), (6, "i j k l")]
+    found = shingle_components(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (4, 3), (5, 3), (5, 3), (6, 6)]
 
 
 def test_overlaps_derived_from_similar_sets_are_exact():
