@@ -146,6 +146,27 @@ def fetch_reconciliation(fetch_runs: DataFrame, page_responses: DataFrame) -> Da
     ).withColumn("complete", (F.col("missing_pages") == 0) & (F.col("delivered") == F.col("total")))
 
 
+def fetch_run_times(fetch_runs: DataFrame, page_responses: DataFrame) -> DataFrame:
+    """Per feed and day: its count requests (attempts), all requests, failed ones, and when they ran.
+
+    Page requests are summed up per run before they meet the runs. Those of unknown runs are left out.
+    """
+    def times(rows: DataFrame, keys: list[str], attempts: Column) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            attempts.alias("attempts"), F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") != 200).alias("failed"),
+            F.min("requested_at").alias("started_at"), F.max("requested_at").alias("finished_at"),
+        )
+
+    day = ["feed", "run_date"]
+    per_run = times(page_responses, ["run_id"], F.lit(0).cast("bigint"))
+    pages = fetch_runs.select("run_id", *day).distinct().join(per_run, "run_id").drop("run_id")
+    total = times(fetch_runs, day, F.count(F.lit(1))).unionByName(pages).groupBy(*day).agg(
+        *[F.sum(c).alias(c) for c in ("attempts", "requests", "failed")],
+        F.min("started_at").alias("started_at"), F.max("finished_at").alias("finished_at"),
+    )
+    return total.withColumn("elapsed_seconds", (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1e6)
+
+
 def page_overlap_records(page_responses: DataFrame) -> DataFrame:
     """Per run: ids delivered more than once across the run's used pages, with the pages."""
     used = with_elements(used_responses(classify_responses(page_responses)), page_responses)

@@ -13,30 +13,26 @@ from malthouse.contract import BRONZE_SCHEMA, RAW_FIELDS, SILVER_FIELDS
 from malthouse.functions.timeutil import utc_date
 from malthouse.operators.silver import clean_column, payload
 
-# The calendar of a history is one row per distinct day. It is read on the driver
-# to pair each day with the previous one, so its size is checked.
-MAX_CALENDAR_DAYS = 200_000
 
+def following_days(bronze: DataFrame) -> DataFrame:
+    """Each day of a history with the next one in it: (ingest_date, next_date), NULL after the last.
+
+    One row per calendar day, so it is small however long the history is.
+    """
+    days = bronze.select("ingest_date").where(F.col("ingest_date").isNotNull()).distinct()
+    return days.withColumn("next_date", F.lead("ingest_date").over(Window.orderBy("ingest_date")))
 
-def calendar(df: DataFrame, date_col: str = "ingest_date") -> list:
-    """The distinct non-null dates of a history, ascending (a small, bounded list)."""
-    rows = (
-        df.select(date_col).where(F.col(date_col).isNotNull()).distinct().orderBy(date_col)
-        .limit(MAX_CALENDAR_DAYS + 1).collect()
-    )
-    if len(rows) > MAX_CALENDAR_DAYS:
-        raise ValueError(f"more than {MAX_CALENDAR_DAYS} distinct days")
-    return [r[0] for r in rows]
 
+def compared_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Every row twice: on its own day, and on the next one as a row of the day before.
 
-def next_day_map(days: list):
-    """A map column expression from each day to the next day present in the history."""
-    pairs = []
-    for prev, nxt in zip(days, days[1:]):
-        pairs += [F.lit(prev), F.lit(nxt)]
-    if not pairs:
-        return None
-    return F.create_map(*pairs)
+    Adds `d`, the day, and `current`, whether the row is of that day. `days` comes from following_days.
+    """
+    both = F.array(
+        F.struct(F.col("ingest_date").alias("d"), F.lit(True).alias("current")),
+        F.struct(F.col("next_date").alias("d"), F.lit(False).alias("current")),
+    )
+    return rows.join(F.broadcast(days), "ingest_date").select(*rows.columns, F.inline(both)).where(F.col("d").isNotNull())
 
 
 def daily_snapshot_stats(bronze: DataFrame) -> DataFrame:
@@ -82,22 +78,11 @@ def snapshot_changes(bronze: DataFrame) -> DataFrame:
 
     An id's state on a day is its set of distinct payloads. Each day's payloads
     are compared with the previous day's by shifting the previous day forward
-    and grouping both on (id, day, payload): no join and no collected sets.
+    and grouping both on (id, day, payload), without collecting sets.
     """
-    days = calendar(bronze)
-    nxt = next_day_map(days)
-    schema = "ingest_date date, id string, change string"
-    if nxt is None:
-        return bronze.sparkSession.createDataFrame([], schema)
-    pd_ = _payload_days(bronze)
-    cur = pd_.select("id", F.col("ingest_date").alias("d"), "p", F.lit(1).alias("in_cur"), F.lit(0).alias("in_prev"))
-    prev = pd_.select(
-        "id", nxt[F.col("ingest_date")].alias("d"), "p", F.lit(0).alias("in_cur"), F.lit(1).alias("in_prev")
-    ).where(F.col("d").isNotNull())
-    per_payload = (
-        cur.unionByName(prev)
-        .groupBy("id", "d", "p")
-        .agg(F.max("in_cur").alias("c"), F.max("in_prev").alias("v"))
+    days = following_days(bronze)
+    per_payload = compared_days(_payload_days(bronze), days).groupBy("id", "d", "p").agg(
+        F.max(F.col("current").cast("int")).alias("c"), F.max((~F.col("current")).cast("int")).alias("v")
     )
     per_id = per_payload.groupBy("id", "d").agg(
         F.sum("c").alias("n_cur"), F.sum("v").alias("n_prev"), F.sum(F.col("c") * F.col("v")).alias("n_both")
@@ -107,13 +92,27 @@ def snapshot_changes(bronze: DataFrame) -> DataFrame:
         .when(F.col("n_cur") == 0, "removed")
         .when((F.col("n_cur") != F.col("n_both")) | (F.col("n_prev") != F.col("n_both")), "changed")
     )
+    later = days.select(F.col("next_date").alias("d"))
     return (
-        per_id.where(F.col("d") != F.lit(days[0]))
+        per_id.join(F.broadcast(later), "d", "left_semi")
         .select(F.col("d").alias("ingest_date"), "id", change.alias("change"))
         .where(F.col("change").isNotNull())
     )
 
 
+def silver_changes(bronze: DataFrame) -> DataFrame:
+    """Per day, the silver rows that it adds to the previous day's and those that it removes.
+
+    Both days' rows meet in one aggregation with partial aggregation, so repeated rows are reduced in each task.
+    """
+    cleaned = bronze.select("ingest_date", *[clean_column(f).alias(f) for f in SILVER_FIELDS])
+    met = compared_days(cleaned, following_days(bronze)).groupBy("d", *SILVER_FIELDS).agg(
+        F.max("current").alias("has"), F.max(~F.col("current")).alias("had")
+    )
+    change = F.when(F.col("has"), "added").otherwise("removed")
+    return met.where(F.col("has") != F.col("had")).select(F.col("d").alias("ingest_date"), change.alias("change"), *SILVER_FIELDS)
+
+
 def first_and_last_seen(bronze: DataFrame) -> DataFrame:
     """Per id: first and last listed day, number of days listed, and whether listed on the last day."""
     last_day = bronze.agg(F.max("ingest_date").alias("m")).first()["m"]
@@ -134,11 +133,6 @@ def field_change_counts(bronze: DataFrame) -> DataFrame:
 
     Only ids with exactly one distinct payload on both days count.
     """
-    days = calendar(bronze)
-    nxt = next_day_map(days)
-    schema = "ingest_date date, field string, n_ids bigint"
-    if nxt is None:
-        return bronze.sparkSession.createDataFrame([], schema)
     single = (
         _payload_days(bronze)
         .groupBy("id", "ingest_date")
@@ -147,8 +141,8 @@ def field_change_counts(bronze: DataFrame) -> DataFrame:
         .drop("n")
     )
     today = single.select("id", F.col("ingest_date").alias("d"), F.col("p").alias("cur"))
-    before = single.select("id", nxt[F.col("ingest_date")].alias("d"), F.col("p").alias("old")).where(
-        F.col("d").isNotNull()
+    before = single.join(F.broadcast(following_days(bronze)), "ingest_date").where(F.col("next_date").isNotNull()).select(
+        "id", F.col("next_date").alias("d"), F.col("p").alias("old")
     )
     changed = F.array(
         *[F.when(~F.col(f"cur.{f}").eqNullSafe(F.col(f"old.{f}")), F.lit(f)) for f in RAW_FIELDS]

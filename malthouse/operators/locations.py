@@ -206,3 +206,29 @@ def colocated_breweries(silver: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("street", "postal_code", "city")).alias("s"))
         .select("id_a", "id_b", "s.street", "s.postal_code", "s.city")
     )
+
+
+def swapped_coordinates(current: DataFrame, least_pairs: int = 10) -> DataFrame:
+    """Ids whose latitude and longitude were exchanged, with the right pair.
+
+    `current` has the raw fields of each id. A pair counts as exchanged when that
+    brings it strictly nearer to its country's centre, the medians of both axes, and
+    the exchanged pair is in range. Countries with fewer than `least_pairs` pairs are left out.
+    """
+    parsed = current.select(
+        "id", normalize_text("country").alias("country"), *[parse_decimal_comma(F.col(a)).cast("double").alias(a) for a in AXES]
+    )
+    finite = (F.abs("latitude") < float("inf")) & (F.abs("longitude") < float("inf"))
+    pairs = parsed.where(finite & F.col("country").isNotNull())
+    centres = pairs.groupBy("country").agg(
+        F.median("latitude").alias("mid_lat"), F.median("longitude").alias("mid_lon"), F.count(F.lit(1)).alias("n")
+    ).where(F.col("n") >= least_pairs)
+
+    def distance(lat: str, lon: str):
+        return F.abs(F.col(lat) - F.col("mid_lat")) + F.abs(F.col(lon) - F.col("mid_lon"))
+
+    in_range = (F.abs("longitude") <= COORDINATE_BOUNDS["latitude"]) & (F.abs("latitude") <= COORDINATE_BOUNDS["longitude"])
+    nearer = distance("longitude", "latitude") < distance("latitude", "longitude")
+    return pairs.join(centres, "country").where(in_range & nearer).select(
+        "id", "country", F.col("longitude").alias("latitude"), F.col("latitude").alias("longitude")
+    )

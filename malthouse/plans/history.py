@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from malthouse.contract import GOLD_KEYS, RAW_FIELDS, SILVER_FIELDS, SILVER_SCHEMA
+from malthouse.operators import expectations
 from malthouse.operators import history as ops
 from malthouse.operators import silver as silver_ops
-from malthouse.plans.sql_fragments import CLEAN_SELECT_SQL, CURRENT_ROWS_SQL, DAYS_SQL, PAYLOAD_DAYS_SQL, PAYLOAD_SQL
+from malthouse.plans.sql_fragments import (
+    CLEAN_SELECT_SQL, CURRENT_ROWS_SQL, DAYS_SQL, PAYLOAD_DAYS_SQL, PAYLOAD_SQL, clean_text_sql, parse_coordinate_sql,
+)
 from malthouse.sources.current_table import VersionedTable
-from malthouse.sources.tables import load_table
+from malthouse.sources.tables import load_table, read_table, replace_partitions
 from malthouse.workspace import new_workdir
 
 CURRENT_SCHEMA = T.StructType(
@@ -122,6 +125,30 @@ def gold_change_between_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("delta", F.col("count_last") - F.col("count_first")).where(F.col("delta") != 0)
 
 
+def silver_change_feed(spark: SparkSession, tables_dir: str, feed_path: str | None = None) -> DataFrame:
+    """Per ingest day, the silver rows that its batch adds and removes, written by day for incremental consumers.
+
+    Applying the days in order to an empty table gives each day's silver. A rerun replaces the days it covers.
+    """
+    bronze = _bronze(spark, tables_dir)
+    changes = ops.silver_changes(bronze).checkpoint()
+    path = feed_path or f"{new_workdir(spark, 'silver-changes')}/feed"
+    replace_partitions(changes, path, bronze.select("ingest_date").distinct())
+    return read_table(spark, path, changes.schema)
+
+
+def silver_expectations(spark: SparkSession, tables_dir: str, failing_path: str | None = None) -> DataFrame:
+    """Per ingest day and business rule, how many rows it looks at and how many break it.
+
+    The failing rows are written by day, each with the rules it breaks.
+    """
+    bronze = _bronze(spark, tables_dir)
+    judged = expectations.judge_rows(bronze).checkpoint()
+    path = failing_path or f"{new_workdir(spark, 'expectations')}/failing"
+    replace_partitions(expectations.failing_rows(judged), path, bronze.select("ingest_date").distinct())
+    return expectations.rule_counts(judged)
+
+
 # Reference SQL (DuckDB, input tables as views) restating what each query returns.
 _ALL_BRONZE = ", ".join([*RAW_FIELDS, "ingest_date", "source_file", "record_index", "landed_at"])
 DAILY_SNAPSHOT_STATS_SQL = (
@@ -202,3 +229,37 @@ c AS (
 )
 SELECT *, count_last - count_first AS delta FROM c WHERE count_last <> count_first
 """
+_FIELDS = ", ".join(SILVER_FIELDS)
+SILVER_CHANGE_FEED_SQL = f"""
+WITH days AS ({DAYS_SQL}),
+cur AS (SELECT DISTINCT ingest_date, {CLEAN_SELECT_SQL} FROM brewery_snapshots),
+prv AS (SELECT days.d AS ingest_date, {_FIELDS} FROM cur JOIN days ON cur.ingest_date = days.prev)
+SELECT ingest_date, 'added' AS change, {_FIELDS} FROM (SELECT * FROM cur EXCEPT SELECT * FROM prv)
+UNION ALL
+SELECT ingest_date, 'removed', {_FIELDS} FROM (SELECT * FROM prv EXCEPT SELECT * FROM cur)
+"""
+_BAD_COORDINATE = " OR ".join(
+    f"{a} IS NULL OR {parse_coordinate_sql(a)} IS NULL OR isnan({parse_coordinate_sql(a)}) OR abs({parse_coordinate_sql(a)}) > {bound}"
+    for a, bound in (("latitude", 90), ("longitude", 180))
+)
+_RULES_SQL = [
+    ("required", "true", " OR ".join(f"{c} IS NULL" for c in expectations.REQUIRED)),
+    ("one_version", "id IS NOT NULL", "coalesce(several, false)"),
+    ("same_state", "state IS NOT NULL AND state_province IS NOT NULL", "state <> state_province"),
+    (
+        "location_text", "city IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL",
+        " OR ".join(f"{clean_text_sql(c)} = ''" for c in ("city", "state", "country")),
+    ),
+    ("coordinates", "latitude IS NOT NULL OR longitude IS NOT NULL", _BAD_COORDINATE),
+]
+SILVER_EXPECTATIONS_SQL = f"""
+WITH versions AS (
+  SELECT ingest_date, id, count(*) > 1 AS several
+  FROM (SELECT DISTINCT ingest_date, {CLEAN_SELECT_SQL} FROM brewery_snapshots) WHERE id IS NOT NULL GROUP BY ingest_date, id
+),
+b AS (SELECT * FROM brewery_snapshots LEFT JOIN versions USING (ingest_date, id))
+""" + " UNION ALL ".join(
+    f"SELECT ingest_date, '{rule}' AS rule, count(*) FILTER (WHERE {checked}) AS checked, "
+    f"count(*) FILTER (WHERE ({checked}) AND ({failed})) AS failed FROM b GROUP BY ingest_date"
+    for rule, checked, failed in _RULES_SQL
+)

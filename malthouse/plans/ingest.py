@@ -39,6 +39,11 @@ def page_overlap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.page_overlap_records(load_table(spark, tables_dir, "page_responses"))
 
 
+def fetch_run_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and day, when its fetch started and ended and how many requests failed."""
+    return ops.fetch_run_times(*_tables(spark, tables_dir))
+
+
 def land_batches(records: DataFrame, root: str) -> None:
     """Write one JSON-array file per feed, date and batch (one record per line) under root.
 
@@ -134,6 +139,18 @@ SELECT run_id, id, CAST(count(*) AS INTEGER) AS n_copies, list_sort(list(DISTINC
 ) WHERE t = 'VARCHAR' GROUP BY run_id, id HAVING count(*) > 1
 """
 
+FETCH_RUN_TIMES_SQL = """
+SELECT feed, run_date, CAST(sum(attempt) AS BIGINT) AS attempts, count(*) AS requests, count(*) FILTER (WHERE status <> 200) AS failed,
+  min(requested_at) AS started_at, max(requested_at) AS finished_at,
+  (epoch_us(max(requested_at)) - epoch_us(min(requested_at))) / 1e6 AS elapsed_seconds
+FROM (
+  SELECT feed, run_date, status, requested_at, 1 AS attempt FROM fetch_runs
+  UNION ALL
+  SELECT r.feed, r.run_date, p.status, p.requested_at, 0
+  FROM page_responses p JOIN (SELECT DISTINCT run_id, feed, run_date FROM fetch_runs) r USING (run_id)
+) GROUP BY feed, run_date
+"""
+
 
 def paged_records(spark: SparkSession, url: str, per_page: int = 100, total: int | None = None, batch_size: int = 1000) -> DataFrame:
     """Read a paged directory service through the paged_directory source and number its records.

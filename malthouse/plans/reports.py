@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from malthouse.functions.cleaning import normalize_text
 from malthouse.operators import classify, linkage, locations, sketches
 from malthouse.operators import silver as silver_ops
+from malthouse.operators.history import current_rows
 from malthouse.plans.history import current_state
-from malthouse.plans.sql_fragments import CURRENT_ROWS_SQL, SILVER_ROWS_SQL, clean_text_sql, parse_coordinate_sql
+from malthouse.plans.sql_fragments import CURRENT_ROWS_SQL, PAYLOAD_SQL, SILVER_ROWS_SQL, clean_text_sql, parse_coordinate_sql
 from malthouse.sources.tables import load_table
 
 
@@ -80,6 +81,11 @@ def missing_coordinate_estimates(spark: SparkSession, tables_dir: str) -> DataFr
     return locations.missing_coordinate_estimates(current_state(spark, tables_dir))
 
 
+def swapped_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current breweries whose latitude and longitude were sent in each other's place, with the right pair."""
+    return locations.swapped_coordinates(current_rows(_bronze(spark, tables_dir)))
+
+
 def duplicate_listing_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids that are probably one business listed twice, linked through phone or website."""
     return linkage.duplicate_listing_clusters(current_state(spark, tables_dir))
@@ -209,6 +215,20 @@ LEFT JOIN t ON need.country IS NOT DISTINCT FROM t.country AND need.state IS NOT
   AND need.city IS NOT DISTINCT FROM t.city
 WHERE p.n IS NOT NULL OR t.n IS NOT NULL
 """
+SWAPPED_COORDINATES_SQL = f"""
+WITH p AS (
+  SELECT * FROM (
+    SELECT w.id AS id, {clean_text_sql('w.country')} AS country, CAST({parse_coordinate_sql('w.latitude')} AS DOUBLE) AS lat,
+      CAST({parse_coordinate_sql('w.longitude')} AS DOUBLE) AS lon
+    FROM (
+      SELECT arg_max({PAYLOAD_SQL}, (ingest_date, source_file, record_index)) AS w FROM brewery_snapshots WHERE id IS NOT NULL GROUP BY id
+    )
+  ) WHERE isfinite(lat) AND isfinite(lon) AND country IS NOT NULL
+),
+c AS (SELECT country, median(lat) AS mlat, median(lon) AS mlon FROM p GROUP BY country HAVING count(*) >= 10)
+SELECT id, country, lon AS latitude, lat AS longitude FROM p JOIN c USING (country)
+WHERE abs(lon) <= 90 AND abs(lat) <= 180 AND abs(lon - mlat) + abs(lat - mlon) < abs(lat - mlat) + abs(lon - mlon)
+"""
 _LINK_KEYS_SQL = f"""
 SELECT id AS node, 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') AS key FROM ({CURRENT_ROWS_SQL})
 WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7

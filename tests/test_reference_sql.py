@@ -15,23 +15,24 @@ QUERIES = {
     "malthouse.plans.history": [
         "daily_snapshot_stats", "snapshot_changes", "first_and_last_seen", "field_change_counts",
         "brewery_history_scd2", "conflicting_id_payloads", "late_landed_batches", "silver_current_upsert",
-        "duplicate_rows_removed", "gold_change_between_days",
+        "duplicate_rows_removed", "gold_change_between_days", "silver_change_feed", "silver_expectations",
     ],
     "malthouse.plans.quality": [
         "file_record_counts", "file_size_histogram", "count_reconciliation", "bronze_manifest",
         "stale_or_stray_files", "type_violations", "missing_keys", "raw_type_profile", "extra_keys_report",
         "union_batches", "row_quarantine", "bronze_validation",
     ],
-    "malthouse.plans.ingest": ["page_plan", "bad_page_responses", "fetch_reconciliation", "page_overlap_records"],
+    "malthouse.plans.ingest": ["page_plan", "bad_page_responses", "fetch_reconciliation", "page_overlap_records", "fetch_run_times"],
     "malthouse.plans.reports": [
         "coordinate_cleaning_report", "unparseable_coordinates", "text_normalization_loss",
         "normalized_city_collisions", "colocated_breweries", "silver_partition_sizes",
         "count_rollup_country_state", "top_cities_per_country", "type_share_by_country",
-        "country_bounding_boxes", "missing_coordinate_estimates", "duplicate_listing_clusters",
+        "country_bounding_boxes", "missing_coordinate_estimates", "duplicate_listing_clusters", "swapped_coordinates",
     ],
     "malthouse.plans.streams": ["streaming_gold_counts", "streaming_late_cutoff_counts", "streaming_file_validation"],
     "malthouse.plans.bronze": ["date_partitioned_bronze_write"],
     "malthouse.plans.refresh": ["gated_refresh"],
+    "malthouse.plans.rebuild": ["landed_json_to_silver"],
 }
 CASES = [(m, q) for m, names in QUERIES.items() for q in names]
 SCALES = ["sf0.01", "odd"]
