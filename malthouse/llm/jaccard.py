@@ -115,6 +115,12 @@ def _own_shingles(texts: DataFrame, shingle_words: int, buckets: int) -> DataFra
             sets = {_digest(s, np.uint64(0)): s[(s & _HALF_OF_ALL) != 0] for s in found}
             shingles = np.concatenate([*sets.values(), np.empty(0, np.uint64)])
             holders = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()])
+            # Two holders show that a shingle is shared, so a common one leaves the batch only twice.
+            order = np.argsort(shingles, kind="stable")
+            third = np.zeros(len(order), bool)
+            third[2:] = shingles[order[2:]] == shingles[order[:-2]]
+            few = np.sort(order[~third])
+            shingles, holders = shingles[few], holders[few]
             yield _packed(shingles, shingles.astype(np.uint32), holders, buckets)
 
     def meet(table: pa.Table) -> pa.Table:
