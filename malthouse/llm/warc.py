@@ -137,7 +137,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     places = archives.select("path").mapInArrow(locate, "path string, start bigint, lengths array<bigint>")
     # A place of many records is a few bytes. Without a number of its own, adaptive
     # execution would merge the places by their size and leave all reading to a few tasks.
-    tasks = max(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), archives.count())
+    tasks = max(1, archives.count())
     return places.repartition(tasks, F.col("path"), F.col("start")).mapInArrow(
         read,
         "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint, payload binary",
