@@ -1,16 +1,15 @@
 """Licence scan with a positional index of rare words, in DataFrame functions only.
 
-Short templates of licence wording are indexed by word and position. A text's
-rarest licence words are looked up, and a template matches where several of
-them stand at the same distance as in the template. A match counts only if the
-text also has the template's key phrase word for word.
+Short templates of licence wording are indexed by word and position. The licence
+words of texts that have a template's key phrase word for word are looked up, and
+the template matches where several of them stand at the same distance as in it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from malthouse.workspace import checkpoint_root
@@ -38,7 +37,6 @@ TEMPLATES = [
 ]
 
 _COMMON = {"a", "and", "any", "are", "for", "in", "is", "it", "of", "or", "the", "this", "to", "use", "with", "without", "you", "can", "0", "2", "3", "4", "v"}
-_LOOKED_UP = 8  # rarest licence words of a text that are looked up
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -122,13 +120,9 @@ def _matches(found: DataFrame) -> DataFrame:
     )
     weighed = postings.join(rarity, "word", "left").withColumn("idf", F.coalesce("idf", F.log1p(F.lit(float(total)))))
     full = weighed.groupBy("template").agg(F.sum("idf").alias("full"))
-    rarest = Window.partitionBy("row").orderBy(F.desc("idf"), "word")
-    looked_up = (
-        hits.select("row", "word").distinct().join(rarity, "word")
-        .withColumn("turn", F.row_number().over(rarest)).where(F.col("turn") <= _LOOKED_UP).select("row", "word")
-    )
+    # The templates' words are few, so every task gets them all and no common word fills one task.
     aligned = (
-        hits.join(looked_up, ["row", "word"]).join(weighed, "word").where(F.array_contains("keys", F.col("template")))
+        hits.where(F.size("keys") > 0).join(F.broadcast(weighed), "word").where(F.array_contains("keys", F.col("template")))
         .groupBy("row", "template", (F.col("place") - F.col("at")).alias("start"))
         .agg(F.sum("idf").alias("held"), F.count(F.lit(1)).alias("n")).where("n >= 2")
     )

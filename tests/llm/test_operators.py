@@ -13,7 +13,7 @@ from malthouse.llm import warc
 from malthouse.llm.dialogues import rotate_perspectives
 from malthouse.llm.jaccard import _links, _rare_shingles, shingle_components
 from malthouse.llm.language import codewords, predict_languages, train_languages
-from malthouse.llm.licenses import scan_licenses
+from malthouse.llm.licenses import TEMPLATES, scan_licenses
 from malthouse.llm.lines import drop_shared_lines, line_verdicts
 from malthouse.llm.mixing import mix_sources
 from malthouse.llm.nearest import exact_top_k
@@ -207,6 +207,17 @@ def test_licenses(spark):
     assert found[5].labels == "gpl,gpl-3.0" and found[8].labels == "mit-notice" and found[7].score == 0
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    # Made-up files that carry several notices; the last one has all of them between ordinary words.
+    wording = {label: text for label, text, _ in TEMPLATES}
+    files = [["isc", "mit-release"], ["mit-notice", "apache-2.0"], list(wording)]
+    texts = [" free software for any person by general terms ".join(wording[label] for label in labels) for labels in files]
+    found = scan_licenses(table(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()
+    for r in found:
+        assert set(files[r.doc_id]) == set(r.labels.split(",")) & set(wording)
+        assert r.score == pytest.approx(1)
+
+
 def test_archives_round_trip(spark):
     # Made-up pages: equal payloads, a null one, and an address with a line break.
     payloads = {1: "a", 2: "b" * 70_000, 3: "a", 4: None, 5: "", 6: "a", 7: "é\r\n\r\nx"}
