@@ -33,7 +33,7 @@ _SALTS = mix(np.arange(1, 2 * _BANDS + 1, dtype=np.uint64))
 
 
 def line_verdicts(
-    docs: DataFrame, most_documents: int = 20, least_left: float = 0.3,
+    docs: DataFrame, most_documents: int = 20, most_share: float = 0.04, least_left: float = 0.3,
     id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
 ) -> DataFrame:
     """Judge every document by its own text and by the lines it shares with others of its host.
@@ -42,9 +42,9 @@ def line_verdicts(
     n_words, word_chars, n_symbols, n_dup_lines (equal to an earlier line),
     n_repeat_words (words in 5-word windows that occur twice or more in the text),
     base_failed (under 10 words, or over 20 % of them repeated), n_shared_words
-    (in lines that more than `most_documents` distinct documents of the host have),
-    shared_lines (their hashes), and kept: not base_failed, and at least
-    `least_left` of the words are outside shared lines.
+    (in lines that more than `most_documents` distinct documents of the host have,
+    and more than `most_share` of all it has), shared_lines (their hashes), and
+    kept: not base_failed, and at least `least_left` of the words are outside shared lines.
 
     Null and empty texts have no words and fail. Documents without a host form one
     host. Repeated rows are each judged and count as one document.
@@ -74,9 +74,11 @@ def line_verdicts(
     lined = described.join(copies, "row", "left").select(
         "row", "host", F.coalesce("first", "row").alias("document"), F.explode(F.arrays_zip("lines", "line_words")).alias("line")
     ).select("row", "host", "document", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words")).checkpoint()
+    # Ordinary lines recur too, the more often the larger a host is. Only large hosts have a limit of their own, so these are few.
+    large = lined.groupBy("host").agg((most_share * F.count_distinct("document")).alias("limit")).where(F.col("limit") > most_documents)
     frequent = (
-        lined.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
-        .where(F.col("documents") > most_documents).select("host", "line").checkpoint()
+        lined.groupBy("host", "line").agg(F.count_distinct("document").alias("documents")).where(F.col("documents") > most_documents)
+        .join(F.broadcast(large), "host", "left").where("limit IS NULL OR documents > limit").select("host", "line").checkpoint()
     )
     hit = lined.join(frequent, ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("n_shared_words"), F.collect_set("line").alias("shared_lines")

@@ -297,6 +297,20 @@ def test_shared_lines(spark):
     assert kept[3] == rows[3][1].split("\n")[1] and kept[100] == rows[30][1]
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_host(spark):
+    rng = random.Random(6)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    menu, sentences = text(6), [text(8) for _ in range(100)]
+
+    def host(name, size):  # made-up pages: every tenth has the menu, every hundredth the same sentence
+        return [(name, i, "\n".join([text(30), sentences[i % 100], *[menu][i % 10 :]])) for i in range(size)]
+
+    rows = host("small", 500) + host("large", 5000)
+    docs = spark.createDataFrame([(n, t, name) for n, (name, _, t) in enumerate(rows)], "doc_id int, text string, source string")
+    found = {r.doc_id: r for r in line_verdicts(docs).collect()}
+    assert all(found[n].kept and found[n].n_shared_words == (0 if i % 10 else 6) for n, (_, i, _) in enumerate(rows))
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     assert remove_repeated_passages(docs).count() == 0
