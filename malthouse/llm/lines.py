@@ -3,8 +3,11 @@
 Menus, notices and other page furniture repeat across a host's documents. Lines
 are hashed after normalisation and counted by the distinct documents of the
 host that have them. Copies of one document would make all of its lines look
-like furniture, so near copies count as one document: documents that agree on a
-pair of minimum shingle hashes take the same representative before counting.
+like furniture, so a group of near copies counts as one document. Documents that
+agree on a few minimum shingle hashes are tied if about half of all their minimum
+hashes agree: two copies that have 80 % in common with one original have at least
+60 % in common, while pages that share a menu have less than half, unless the
+menu is two thirds of each.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from malthouse.llm.text import free_name, hash_words, mix, texts_of, windows
+from malthouse.operators.linkage import components
 from malthouse.shipping import ship_by_value
 from malthouse.workspace import checkpoint_root
 
@@ -28,8 +32,8 @@ _NUMBER = re.compile(rb"[0-9]+")
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\r\x0b\x0c"
 _WINDOW = 5  # words of a repeated window and of a shingle
-_BANDS = 4
-_SALTS = mix(np.arange(1, 2 * _BANDS + 1, dtype=np.uint64))
+_BANDS, _BAND = 24, 4  # with 80 % in common, 3 of a million pairs agree on no band
+_FACTORS = mix(np.arange(1, _BANDS * _BAND + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def line_verdicts(
@@ -63,16 +67,20 @@ def line_verdicts(
     )
     schema = (
         f"id {source.schema['id'].dataType.simpleString()}, host string, n_words bigint, word_chars bigint, n_symbols bigint, "
-        "n_dup_lines bigint, n_repeat_words bigint, bands array<bigint>, lines array<bigint>, line_words array<int>, text_hash bigint"
+        "n_dup_lines bigint, n_repeat_words bigint, bands array<bigint>, sketch binary, lines array<bigint>, line_words array<int>, text_hash bigint"
     )
     described = source.mapInArrow(describe, schema).checkpoint().withColumn("row", F.monotonically_increasing_id())
 
-    # Near copies take the smallest row that shares a band with them. Bands of a single document are left out.
-    banded = described.select("row", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").checkpoint()
-    copies = banded.join(shared, ["band", "value"]).groupBy("row").agg(F.min("first").alias("first"))
+    # Near copies are tied to the smallest row that shares a band with them, and all that ties connect is one document.
+    banded = described.select("row", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").checkpoint()
+    pairs = banded.join(shared, "band").where("first < row").select("row", "first").distinct()
+    sketches = described.select("row", "sketch")
+    firsts = sketches.select(F.col("row").alias("first"), F.col("sketch").alias("other"))
+    ties = pairs.join(sketches, "row").join(firsts, "first").select("row", "first", "sketch", "other").mapInArrow(_alike, "a bigint, b bigint")
+    copies = components(ties).select(F.col("node").alias("row"), "component")
     lined = described.join(copies, "row", "left").select(
-        "row", "host", F.coalesce("first", "row").alias("document"), F.explode(F.arrays_zip("lines", "line_words")).alias("line")
+        "row", "host", F.coalesce("component", "row").alias("document"), F.explode(F.arrays_zip("lines", "line_words")).alias("line")
     ).select("row", "host", "document", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words")).checkpoint()
     # Ordinary lines recur too, the more often the larger a host is. Only large hosts have a limit of their own, so these are few.
     large = lined.groupBy("host").agg((most_share * F.count_distinct("document")).alias("limit")).where(F.col("limit") > most_documents)
@@ -117,7 +125,7 @@ def drop_shared_lines(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_i
 
 _DESCRIBED = [
     ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()), ("n_dup_lines", pa.int64()),
-    ("n_repeat_words", pa.int64()), ("bands", pa.list_(pa.int64())), ("lines", pa.list_(pa.int64())), ("line_words", pa.list_(pa.int32())),
+    ("n_repeat_words", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary()), ("lines", pa.list_(pa.int64())), ("line_words", pa.list_(pa.int32())),
 ]
 
 
@@ -150,12 +158,22 @@ def _description(text: bytes | None) -> tuple:
     np.subtract.at(edge, starts + _WINDOW, 1)
     if n and not len(shingles):
         shingles = windows(hashes, n)
-    lows = [int(mix(shingles ^ s).min()) for s in _SALTS] if n else []
-    bands = [hash((a, b)) for a, b in zip(lows[::2], lows[1::2])]
+    lows = np.array([(shingles * f).min() for f in _FACTORS] if n else [], np.uint64)
+    # Each band starts at another factor, so equal values mean the same band.
+    bands = mix((mix(lows) * _FACTORS[: len(lows)]).reshape(-1, _BAND).sum(1, dtype=np.uint64)).view(np.int64)
     return (
-        n, len(solid.decode()), symbols, repeated, int((np.cumsum(edge[:n]) > 0).sum()), bands, list(lines), list(lines.values()),
+        n, len(solid.decode()), symbols, repeated, int((np.cumsum(edge[:n]) > 0).sum()), bands, mix(lows).astype(np.uint8).tobytes(),
+        list(lines), list(lines.values()),
     )
 
 
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (row, first) of which at least half of the minimum hashes agree."""
+    for batch in batches:
+        one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, len(_FACTORS)) for i in (2, 3))
+        near = pa.array(2 * (one == other).sum(1) >= len(_FACTORS))
+        yield pa.record_batch({"a": batch.column(0).filter(near), "b": batch.column(1).filter(near)})
+
+
 def _without_lines(text: bytes, gone: set[int]) -> bytes:
     return b"\n".join(line for line in text.split(b"\n") if not (own := line.split()) or _line_hash(own) not in gone)

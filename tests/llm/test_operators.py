@@ -311,6 +311,23 @@ def test_verdicts_do_not_depend_on_the_size_of_the_host(spark):
     assert all(found[n].kept and found[n].n_shared_words == (0 if i % 10 else 6) for n, (_, i, _) in enumerate(rows))
 
 
+def test_a_large_group_of_near_copies_is_one_document(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    original, menu = [word() for _ in range(200)], " ".join(word() for _ in range(40))
+
+    def copy():  # made-up copies that have 81 % of their shingles in common with the original
+        words = list(original)
+        for at in rng.sample(range(4, 196), 4):
+            words[at] = word()
+        return "\n".join(" ".join(words[i : i + 20]) for i in range(0, 200, 20))
+
+    rows = [(i, copy(), "copies") for i in range(10_000)]
+    rows += [(10_000 + i, menu + "\n" + " ".join(word() for _ in range(50)), "pages") for i in range(300)]  # much menu, but no copies
+    found = line_verdicts(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert all(r.kept and r.n_shared_words == (0 if r.doc_id < 10_000 else 40) for r in found)
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     assert remove_repeated_passages(docs).count() == 0
