@@ -1,7 +1,8 @@
 """From crawled documents to training sequences, one written table per stage.
 
 Each stage takes (spark, docs, sf_dir): docs is what the stage before it kept,
-sf_dir the folder of the input tables. All but the last stage return the columns of documents.
+sf_dir the folder of the input tables. All but the last stage return the columns of documents;
+source_mix adds place, the order in which they are packed.
 """
 
 from __future__ import annotations
@@ -44,18 +45,23 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix does: its words taken over its words, rounded to whole documents.
 
-    Documents without an id stay as they are.
+    The documents come in the order of the mix, each repeat at a place of its own.
+    Documents without an id are taken once, at places spread over the mix.
     """
     mixed = mix_sources(docs, [5, 2, 1]).where("size > 0 AND doc_id IS NOT NULL")
-    times = mixed.groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
-    counted = docs.join(times.withColumnRenamed("doc_id", "mixed_id"), F.col("doc_id") == F.col("mixed_id"), "left")
-    copies = F.when(F.col("doc_id").isNull(), 1).otherwise(F.coalesce("times", F.lit(0)))
-    return counted.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
+    times = F.round(F.sum("taken") / F.sum("size")).cast("int")
+    places = F.slice(F.array_sort(F.flatten(F.collect_list("places"))), F.lit(1), times)
+    placed = mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(places.alias("places")).checkpoint()
+    end = placed.agg(F.max(F.array_max("places"))).first()[0] or 0
+    spread = F.array(F.pmod(F.xxhash64("text"), F.lit(end + 1)))
+    joined = docs.join(placed, F.col("doc_id") == F.col("mixed_id"), "left")
+    taken = joined.withColumn("place", F.explode(F.when(F.col("doc_id").isNull(), spread).otherwise(F.col("places"))))
+    return taken.select(*docs.columns, "place").orderBy("place", "doc_id")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and cut them into sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_json())
+    """Tokenise the documents in the order of the mix and cut them into sequences of 2,048 tokens."""
+    return pack_documents(docs.orderBy("place", "doc_id"), tokenizer_json())  # files are not read in the order they were written
 
 
 def _counted(docs: DataFrame) -> DataFrame:

@@ -50,8 +50,10 @@ def mix_sources(
     """How many words the mix takes from every document.
 
     Returns one row per input row: the id, size (words), source_size, target
-    (the source's) and taken (words, repeats counted; at most `most`, rounded up,
-    times the size). A source's taken words equal its target, rounded down. Reruns agree.
+    (the source's), taken (words, repeats counted; at most `most`, rounded up,
+    times the size) and places: where in the mix the document begins each time it
+    is taken, ascending, with `block_words` places to a slot of the schedule.
+    A source's taken words equal its target, rounded down. Reruns agree.
 
     Null texts have no words, null sources form one source, and rows without
     an id are shuffled like others. Repeated rows are documents of their own.
@@ -69,12 +71,17 @@ def mix_sources(
     laid = _lay_out(sized.withColumn("source_key", _key()))
     first, last = F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}")
     pieces = laid.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))))
-    slots = schedule(targets, block_words).groupBy("source_key", "block", "words").agg(F.count(F.lit(1)).alias("times"))
+    slots = schedule(targets, block_words).groupBy("source_key", "block", "words").agg(F.collect_list("slot").alias("slots"))
     at = F.col("block") * block_words
     overlap = F.least(F.col("start") + F.col("size"), at + F.col("words")) - F.greatest("start", at)
-    taken = F.sum(F.greatest(F.coalesce(overlap, F.lit(0)), F.lit(0)) * F.coalesce("times", F.lit(0))).cast("bigint")
-    counted = pieces.join(slots, ["source_key", "block"], "left").groupBy("source_key", "part", "turn", "id", "size").agg(taken.alias("taken"))
-    return counted.join(targets, "source_key").select(F.col("id").alias(id_col), "size", "source_size", "target", "taken")
+    times = F.coalesce(F.array_size("slots"), F.lit(0))
+    taken = F.sum(F.greatest(F.coalesce(overlap, F.lit(0)), F.lit(0)) * times).cast("bigint")
+    begun = F.when((F.col("start") >= at) & (overlap > 0), F.transform("slots", lambda s: s * block_words + F.col("start") - at))
+    places = F.array_sort(F.flatten(F.collect_list(begun)))
+    counted = pieces.join(slots, ["source_key", "block"], "left").groupBy("source_key", "part", "turn", "id", "size").agg(
+        taken.alias("taken"), places.alias("places")
+    )
+    return counted.join(targets, "source_key").select(F.col("id").alias(id_col), "size", "source_size", "target", "taken", "places")
 
 
 def schedule(targets: DataFrame, block_words: int) -> DataFrame:
@@ -114,7 +121,8 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
     # Rounding can leave a source a few slots short of its target; they follow at the end.
     reached = counts.groupBy("source_key").agg(F.sum("n").alias("drawn"))
     short = plan.join(reached, "source_key", "left").withColumn("drawn", F.coalesce("drawn", F.lit(0))).where("drawn < slots")
-    late = short.select(F.lit(total).alias("slot"), "source_key", F.explode(F.sequence("drawn", F.col("slots") - 1)).alias("turn"))
+    late = short.select("source_key", "drawn", F.explode(F.sequence("drawn", F.col("slots") - 1)).alias("turn"))
+    late = late.select((F.lit(total) + F.col("turn") - F.col("drawn")).alias("slot"), "source_key", "turn")
     turns = ranked.select("slot", "source_key", "turn").union(late).join(plan, "source_key").where("turn < slots")
     block = F.pmod("turn", "blocks").cast("bigint")
     before = F.floor(F.col("turn") / F.col("blocks")) * F.col("source_size") + block * block_words

@@ -56,7 +56,7 @@ def tokenizer_json(tokenizer_dir: str | None = None) -> str:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many of its words a mix of 1.5 times the corpus takes, sources weighing 5, 2, 1 in turn."""
-    return mix_sources(load_table(spark, tables_dir, "documents"), [5, 2, 1])
+    return mix_sources(load_table(spark, tables_dir, "documents"), [5, 2, 1]).drop("places")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from malthouse.llm import warc
 from malthouse.llm.dialogues import rotate_perspectives
 from malthouse.llm.jaccard import _links, _rare_shingles, shingle_components
@@ -174,6 +175,22 @@ def test_mix_reaches_its_targets(spark):
     assert sorted(found, key=repr) == sorted(again, key=repr)
 
 
+def test_mixed_documents_are_packed_in_the_order_of_the_schedule(spark):
+    # Made-up documents, sorted by source.
+    rows = [(i, " ".join(f"w{i}" for _ in range(100)), "en", f"s{i // 400}") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    mixed = corpus_pipeline.source_mix(spark, docs, "")
+    order = [r.doc_id for r in mixed.collect()]
+    assert 1750 < len(order) < 1850 and max(Counter(order).values()) == 2
+    assert all(a != b for a, b in zip(order, order[1:]))  # repeats stand apart
+    whole = Counter(i // 400 for i in order)
+    for at in range(0, len(order) - 300, 300):  # every stretch holds the sources in nearly their proportions
+        part = Counter(i // 400 for i in order[at : at + 300])
+        assert all(abs(part[s] / 300 - whole[s] / len(order)) < 0.15 for s in range(3))
+    pieces = corpus_pipeline.packed_sequences(spark, mixed.repartition(5), "").where("start = 0").collect()
+    assert [p.doc_id for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))] == order
+
+
 def test_language_codes_and_held_out_accuracy(spark):
     codes = codewords(5)
     assert all((codes[i] != codes[j]).sum() >= 3 for i in range(5) for j in range(i))
