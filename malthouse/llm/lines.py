@@ -45,10 +45,10 @@ def line_verdicts(
     Returns one row per input row: the id, text_hash (xxhash64 of the text),
     n_words, word_chars, n_symbols, n_dup_lines (equal to an earlier line),
     n_repeat_words (words in 5-word windows that occur twice or more in the text),
-    base_failed (under 10 words, or over 20 % of them repeated), n_shared_words
+    base_failed (under 10 words, or over 20 % of them repeated), kept (not base_failed,
+    and at least `least_left` of the words are outside shared lines), n_shared_words
     (in lines that more than `most_documents` distinct documents of the host have,
-    and more than `most_share` of all it has), shared_lines (their hashes), and
-    kept: not base_failed, and at least `least_left` of the words are outside shared lines.
+    and more than `most_share` of all it has) and shared_lines (their hashes).
 
     Null and empty texts have no words and fail. Documents without a host form one
     host. Repeated rows are each judged and count as one document.
@@ -82,11 +82,11 @@ def line_verdicts(
     lined = described.join(copies, "row", "left").select(
         "row", "host", F.coalesce("component", "row").alias("document"), F.explode(F.arrays_zip("lines", "line_words")).alias("line")
     ).select("row", "host", "document", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words")).checkpoint()
-    # Ordinary lines recur too, the more often the larger a host is. Only large hosts have a limit of their own, so these are few.
+    # Ordinary lines recur too, the more often the larger a host is.
     large = lined.groupBy("host").agg((most_share * F.count_distinct("document")).alias("limit")).where(F.col("limit") > most_documents)
     frequent = (
         lined.groupBy("host", "line").agg(F.count_distinct("document").alias("documents")).where(F.col("documents") > most_documents)
-        .join(F.broadcast(large), "host", "left").where("limit IS NULL OR documents > limit").select("host", "line").checkpoint()
+        .join(large, "host", "left").where("limit IS NULL OR documents > limit").select("host", "line").checkpoint()
     )
     hit = lined.join(frequent, ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("n_shared_words"), F.collect_set("line").alias("shared_lines")
@@ -96,7 +96,7 @@ def line_verdicts(
     kept = ~failed & (F.col("n_words") - n_shared >= least_left * F.col("n_words"))
     return described.join(hit, "row", "left").select(
         F.col("id").alias(id_col), "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), n_shared.alias("n_shared_words"), "shared_lines", kept.alias("kept"),
+        failed.alias("base_failed"), kept.alias("kept"), n_shared.alias("n_shared_words"), "shared_lines",
     )
 
 

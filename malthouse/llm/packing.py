@@ -1,8 +1,8 @@
 """Sequence packing: concatenate all tokenised documents and cut the stream into fixed windows.
 
-Every document is tokenised once and kept as a checkpoint. Token totals per
-partition give each partition its offset in the stream, and running sums inside
-a partition give each document its own. The cuts then follow from arithmetic,
+Every document is tokenised once and kept as a checkpoint, with its partition and
+the tokens before it there. Token totals per partition give each partition its
+offset in the stream. The cuts then follow from arithmetic on each row alone,
 so no task sees more than its own documents and only the last sequence is short.
 """
 
@@ -14,17 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest
 
-from malthouse.llm.text import texts_of
+from malthouse.llm.text import kept_by_worker, texts_of
 from malthouse.shipping import ship_by_value
 from malthouse.workspace import checkpoint_root
 
 ship_by_value(__name__)
 
-_MEMO_WORDS = 1 << 19  # distinct words whose ids a task remembers; beyond it starts afresh
+_MEMO_BYTES = 16 << 20  # words and ids that a process remembers; beyond it starts afresh
+_ENTRY_BYTES = 150  # what an entry of that memory takes besides them
 _LATIN = 0x250  # code points below are Latin letters, digits and signs
 _DOCS_PER_BATCH = 256  # documents whose pieces leave a task together
 
@@ -47,35 +48,36 @@ def pack_documents(
     """
     checkpoint_root(docs.sparkSession)
 
+    dtype, version = id_dtype(tokenizer_json), xxh3_64_hexdigest(tokenizer_json)
+    end = dtype.type(end_id).tobytes()
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
-        end = encoder.dtype.type(end_id).tobytes()
+        encoder, total = kept_by_worker("packing", version, lambda: WordEncoder(tokenizer_json, dtype)), 0
         for batch in batches:
             for part in (batch.slice(i, _DOCS_PER_BATCH) for i in range(0, batch.num_rows, _DOCS_PER_BATCH)):
                 ids = [encoder.encode(t) + end for t in texts_of(part.column(1))]
+                tokens = np.array([len(x) // dtype.itemsize for x in ids], np.int64)
                 yield pa.record_batch({
-                    "id": part.column(0),
-                    "tokens": pa.array([len(x) // encoder.dtype.itemsize for x in ids], pa.int64()),
+                    "id": part.column(0), "before": total + np.cumsum(tokens) - tokens, "tokens": tokens,
                     "ids": pa.array(ids, pa.binary()),
                 })
+                total += int(tokens.sum())
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    encoded = source.mapInArrow(encode, f"id {id_type}, tokens bigint, ids binary").checkpoint()
-    totals = dict(encoded.groupBy(F.spark_partition_id()).agg(F.sum("tokens")).collect())
+    encoded = source.mapInArrow(encode, f"id {id_type}, before bigint, tokens bigint, ids binary")
+    encoded = encoded.withColumn("part", F.spark_partition_id()).checkpoint()
+    totals = dict(encoded.groupBy("part").agg(F.sum("tokens")).collect())
     offsets, total = {}, 0
     for part in sorted(totals):
         offsets[part] = total
         total += totals[part]
-    dtype = id_dtype(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = offsets.get(TaskContext.get().partitionId(), 0)
         for batch in batches:
             for part in (batch.slice(i, _DOCS_PER_BATCH) for i in range(0, batch.num_rows, _DOCS_PER_BATCH)):
-                lengths = part.column(1).to_numpy()
-                begins = at + np.cumsum(lengths) - lengths
-                at += int(lengths.sum())
+                lengths = part.column(2).to_numpy()
+                begins = part.column(1).to_numpy() + np.array([offsets[p] for p in part.column(4).to_pylist()], np.int64)
                 first, last = begins // sequence_tokens, (begins + lengths - 1) // sequence_tokens
                 pieces = last - first + 1
                 doc = np.repeat(np.arange(len(lengths)), pieces)
@@ -83,7 +85,7 @@ def pack_documents(
                 low = np.maximum(sequence * sequence_tokens, begins[doc])
                 high = np.minimum((sequence + 1) * sequence_tokens, begins[doc] + lengths[doc])
                 start = low - begins[doc]
-                wide = [np.frombuffer(x, dtype).astype("<u4") for x in part.column(2).to_pylist()]
+                wide = [np.frombuffer(x, dtype).astype("<u4") for x in part.column(3).to_pylist()]
                 yield pa.record_batch({
                     "id": part.column(0).take(pa.array(doc)),
                     "start": pa.array(start, pa.int64()),
@@ -105,26 +107,27 @@ class WordEncoder:
     with or without a final full stop or comma, skip the search for pieces: letters stay together.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, dtype: np.dtype):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.dtype = id_dtype(tokenizer_json)
-        self.code = "H" if self.dtype.itemsize == 2 else "I"
+        self.code = "H" if dtype.itemsize == 2 else "I"
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.letters = {ord(c): "".join(p for p, _ in split(c)) for c in map(chr, range(_LATIN)) if c.isalpha()}
         self.known: dict[bytes, bytes] = {}
+        self.size = 0
 
     def encode(self, text: bytes | None) -> bytes:
         """The text's ids as packed integers of `dtype`."""
         words = (text or b"").split()
+        if self.size > _MEMO_BYTES:
+            self.known, self.size = {}, 0
         new = {w for w in words if w not in self.known}
-        if len(self.known) + len(new) > _MEMO_WORDS:
-            self.known, new = {}, set(words)
         if new:
             self._learn(list(new))
+            self.size += sum(_ENTRY_BYTES + len(w) + len(self.known[w]) for w in new)
         return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: list[bytes]) -> None:

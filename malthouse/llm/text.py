@@ -6,6 +6,11 @@ what bytes.split() returns. Hashes are 64-bit and the same in every process.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -70,3 +75,16 @@ def without(df: DataFrame, added: list[str]) -> DataFrame:
     """`df` without columns that an operator is about to add, so the added ones win."""
     names = {c.lower() for c in added}
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in names])
+
+
+def kept_by_worker(name: str, version: str, make: Callable[[], Any]) -> Any:
+    """What make() returned when this Python process first needed `version`.
+
+    A process serves many tasks one after the other, and code that was shipped by value
+    starts each of them with fresh globals. Only the latest version of a name is kept.
+    """
+    memory = sys.modules.setdefault("kept_by_worker", ModuleType("kept_by_worker")).__dict__
+    if memory.get(name, ("",))[0] != version:
+        memory.pop(name, None)
+        memory[name] = (version, make())
+    return memory[name][1]
