@@ -32,12 +32,11 @@ def json_elements(text: Column | str) -> Column:
 def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
     """Add `elements` (the records of a JSON array, else NULL) and `doc_kind` (NULL if invalid).
 
-    A repeated key inside an object keeps its last value. A table of few large
-    file rows arrives in one piece, so the rows are first dealt to all tasks.
+    A repeated key inside an object keeps its last value. Each text is parsed by
+    the task that reads it, so texts are never shuffled.
     """
     keep_last_duplicate_key(files.sparkSession)
-    dealt = files if files.isStreaming else files.repartition(F.xxhash64(content))
-    return dealt.withColumn("elements", json_elements(content)).withColumn("doc_kind", document_kind(F.col(content), F.col("elements")))
+    return files.withColumn("elements", json_elements(content)).withColumn("doc_kind", document_kind(F.col(content), F.col("elements")))
 
 
 # The JSON type of a valid text that is not an array, by its first character after white space.
