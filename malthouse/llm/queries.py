@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from malthouse.llm.bpe import decode_tokens, encode_texts
 from malthouse.llm.dialogues import rotate_perspectives
 from malthouse.llm.jaccard import shingle_components
 from malthouse.llm.language import predict_languages, train_languages
@@ -97,3 +98,16 @@ def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: text statistics, the words in lines that its host repeats, and whether to keep it."""
     return line_verdicts(load_table(spark, tables_dir, "documents")).drop("text_hash", "shared_lines")
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its number of byte-level tokens, and digests of their ids and of what they decode to.
+
+    `tokenizer_dir` (default: the environment variable TOKENIZER_DIR) holds byte_bpe_multi_50k.tiktoken.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        rank_file = f.read()
+    encoded = encode_texts(load_table(spark, tables_dir, "documents"), rank_file)
+    return decode_tokens(encoded, rank_file).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
