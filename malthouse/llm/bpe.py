@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_hexdigest
 
-from malthouse.llm.text import hash_words, kept_by_worker
+from malthouse.llm.text import hash_words, kept_by_worker, small_batches
 from malthouse.shipping import ship_by_value
 from malthouse.workspace import new_workdir
 
@@ -60,7 +60,7 @@ def encode_texts(
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Block(pattern)
-        for batch in batches:
+        for batch in small_batches(batches):
             for key, text in zip(batch.column(0), batch.column(1).to_pylist()):
                 block.add(key, text or "")
                 if block.size >= block_bytes:
@@ -131,7 +131,7 @@ def decode_tokens(encoded: DataFrame, rank_file: bytes, ids_col: str = "ids", na
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = kept_by_worker("bpe bytes", version, lambda: {rank: token for token, rank in read_ranks(rank_file).items()})
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [
                 None if ids is None else b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
                 for ids in batch.column(ids_col).to_pylist()

@@ -21,6 +21,7 @@ from malthouse.llm.mixing import mix_sources
 from malthouse.llm.nearest import exact_top_k
 from malthouse.llm.packing import pack_documents
 from malthouse.llm.passages import remove_repeated_passages
+from malthouse.llm.periods import collapse_runs
 from malthouse.llm.text import SPACE
 from malthouse.llm.warc import read_archives, write_archives
 from malthouse.sources.tables import load_table
@@ -111,3 +112,17 @@ def encoded_texts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     return decode_tokens(encoded, rank_file).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document (doc_id, text): its number of periodic runs, the one with the most periods, and digests of
+    all runs and of the text without their repetitions."""
+    ratio = lambda r: r["length"] / r["period"]
+    ranked = F.transform("runs", lambda r: F.struct((-ratio(r)).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return collapse_runs(docs).withColumn("best", F.array_min(ranked)).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

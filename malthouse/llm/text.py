@@ -7,7 +7,7 @@ what bytes.split() returns. Hashes are 64-bit and the same in every process.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from types import ModuleType
 from typing import Any
 
@@ -34,6 +34,12 @@ def texts_of(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough to turn into Python objects."""
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
+
 def hash_words(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash per word."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
