@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from malthouse.llm.bpe import decode_tokens, encode_texts
+from malthouse.llm.collocations import mine_collocations
 from malthouse.llm.dialogues import rotate_perspectives
 from malthouse.llm.jaccard import shingle_components
 from malthouse.llm.language import predict_languages, train_languages
@@ -126,3 +127,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of up to five words that stick together most."""
+    return mine_collocations(load_table(spark, tables_dir, "documents"))
