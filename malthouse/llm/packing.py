@@ -24,7 +24,7 @@ from malthouse.workspace import checkpoint_root
 
 ship_by_value(__name__)
 
-_MEMO_BYTES = 16 << 20  # words and ids that a process remembers; beyond it starts afresh
+_MEMO_BYTES = 96 << 20  # words and ids that a process remembers; beyond it starts afresh
 _ENTRY_BYTES = 150  # what an entry of that memory takes besides them
 _LATIN = 0x250  # code points below are Latin letters, digits and signs
 _DOCS_PER_BATCH = 256  # documents whose pieces leave a task together
