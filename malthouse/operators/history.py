@@ -113,6 +113,34 @@ def silver_changes(bronze: DataFrame) -> DataFrame:
     return met.where(F.col("has") != F.col("had")).select(F.col("d").alias("ingest_date"), change.alias("change"), *SILVER_FIELDS)
 
 
+def partition_changes(bronze: DataFrame) -> DataFrame:
+    """Per day and cleaned country: silver rows, rows added and removed, and what that does to the partition."""
+    keys = ["ingest_date", "country"]
+    rows = bronze.select("ingest_date", *[clean_column(f).alias(f) for f in SILVER_FIELDS]).distinct()
+    counted = lambda df, **flags: df.select(*keys, *[F.lit(0).alias(n) if c is None else c.cast("int").alias(n) for n, c in flags.items()])
+    present = counted(rows, n_rows=F.lit(1), added=None, removed=None)
+    changes = counted(silver_changes(bronze), n_rows=None, added=F.col("change") == "added", removed=F.col("change") == "removed")
+    sums = present.unionByName(changes).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("n_rows", "added", "removed")])
+    action = (
+        F.when(F.col("n_rows") - F.col("added") + F.col("removed") == 0, "created").when(F.col("n_rows") == 0, "dropped")
+        .when(F.col("added") + F.col("removed") == 0, "kept").otherwise("rewritten")
+    )
+    return sums.withColumn("action", action)
+
+
+def type_transitions(bronze: DataFrame) -> DataFrame:
+    """Changes of brewery_type between stretches of listed days with a type, counted per old and new type."""
+    order = Window.partitionBy("id").orderBy("ingest_date")
+    typed = day_payloads(bronze).select("id", "ingest_date", F.col("p.brewery_type").alias("from_type")).where("from_type IS NOT NULL")
+    starts = typed.withColumn("before", F.lag("from_type").over(order)).where("before IS NULL OR before <> from_type")
+    changes = starts.select(
+        "id", "from_type", F.lead("from_type").over(order).alias("to_type"), F.date_diff(F.lead("ingest_date").over(order), "ingest_date").alias("days")
+    ).where("to_type IS NOT NULL")
+    return changes.groupBy("from_type", "to_type").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.count_distinct("id").alias("n_ids"), F.avg("days").alias("mean_days")
+    )
+
+
 def first_and_last_seen(bronze: DataFrame) -> DataFrame:
     """Per id: first and last listed day, number of days listed, and whether listed on the last day."""
     last_day = bronze.agg(F.max("ingest_date").alias("m")).first()["m"]

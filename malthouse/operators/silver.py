@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from malthouse.contract import COORDINATE_BOUNDS, RAW_FIELDS, SILVER_FIELDS, SILVER_STAMP, TEXT_FIELDS
-from malthouse.functions.cleaning import coordinate, normalize_text
+from malthouse.functions.cleaning import coordinate, normalize_text, parse_decimal_comma
 
 
 def clean_column(name: str, raw: Column | None = None) -> Column:
@@ -22,6 +22,12 @@ def clean_column(name: str, raw: Column | None = None) -> Column:
     return c
 
 
+def is_lost(name: str) -> Column:
+    """Whether cleaning a coordinate loses its value: text that is no number, or a number out of range."""
+    value = parse_decimal_comma(name)
+    return F.col(name).isNotNull() & (value.isNull() | F.isnan(value) | (F.abs(value) > COORDINATE_BOUNDS[name]))
+
+
 def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns, each cast to its declared type.
 
@@ -70,6 +76,12 @@ def silver_rows(bronze: DataFrame, stamp: datetime | None = None) -> DataFrame:
     return with_load_stamp(clean_records(bronze).distinct(), SILVER_STAMP, stamp)
 
 
+def landing_summary(bronze: DataFrame) -> tuple[datetime | None, dict[str, int]]:
+    """In one pass: the newest landing time in whole seconds, and the values per coordinate column that cleaning loses."""
+    found = bronze.agg(F.max("landed_at").alias("newest"), *[F.count_if(is_lost(c)).alias(c) for c in COORDINATE_BOUNDS]).first()
+    return found["newest"] and found["newest"].replace(microsecond=0), {c: found[c] for c in COORDINATE_BOUNDS}
+
+
 def latest_landing_stamp(bronze: DataFrame) -> datetime | None:
     """The landing time of the newest bronze row, cut to whole seconds.
 

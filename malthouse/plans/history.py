@@ -17,7 +17,7 @@ from malthouse.plans.sql_fragments import (
     CLEAN_SELECT_SQL, CURRENT_ROWS_SQL, DAYS_SQL, PAYLOAD_DAYS_SQL, PAYLOAD_SQL, clean_text_sql, parse_coordinate_sql,
 )
 from malthouse.sources.current_table import VersionedTable
-from malthouse.sources.tables import load_table, read_table, replace_partitions
+from malthouse.sources.tables import load_table, read_table, refresh_partitions, replace_partitions
 from malthouse.workspace import new_workdir
 
 CURRENT_SCHEMA = T.StructType(
@@ -149,6 +149,25 @@ def silver_expectations(spark: SparkSession, tables_dir: str, failing_path: str
     return expectations.rule_counts(judged)
 
 
+def silver_partition_refresh(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
+    """Bring silver to the newest day, rewriting only countries whose rows changed; report every day's changes.
+
+    Returns per ingest day and country its rows, those added and removed since the day
+    before, and whether its partition was created, rewritten, dropped or kept. The table at
+    `silver_path` is partitioned by country and has no load stamp, so unchanged rows stay the same.
+    """
+    bronze = _bronze(spark, tables_dir)
+    newest = bronze.agg(F.max("ingest_date")).first()[0]
+    rows = silver_ops.clean_records(bronze.where(F.col("ingest_date") == F.lit(newest))).distinct()
+    refresh_partitions(silver_ops.mark_empty_country(rows).checkpoint(), silver_path or f"{new_workdir(spark, 'silver-days')}/silver", ["country"])
+    return ops.partition_changes(bronze)
+
+
+def type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per old and new brewery type: how many changes there were, of how many breweries, and the mean days in the old type."""
+    return ops.type_transitions(_bronze(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, input tables as views) restating what each query returns.
 _ALL_BRONZE = ", ".join([*RAW_FIELDS, "ingest_date", "source_file", "record_index", "landed_at"])
 DAILY_SNAPSHOT_STATS_SQL = (
@@ -238,6 +257,27 @@ SELECT ingest_date, 'added' AS change, {_FIELDS} FROM (SELECT * FROM cur EXCEPT
 UNION ALL
 SELECT ingest_date, 'removed', {_FIELDS} FROM (SELECT * FROM prv EXCEPT SELECT * FROM cur)
 """
+SILVER_PARTITION_REFRESH_SQL = f"""
+SELECT ingest_date, country, n_rows, added, removed, CASE WHEN n_rows - added + removed = 0 THEN 'created' WHEN n_rows = 0 THEN 'dropped'
+  WHEN added + removed = 0 THEN 'kept' ELSE 'rewritten' END AS action
+FROM (
+  SELECT ingest_date, country, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(a) AS BIGINT) AS added, CAST(sum(r) AS BIGINT) AS removed FROM (
+    SELECT ingest_date, country, 1 AS n, 0 AS a, 0 AS r FROM (SELECT DISTINCT ingest_date, {CLEAN_SELECT_SQL} FROM brewery_snapshots)
+    UNION ALL
+    SELECT ingest_date, country, 0, CAST(change = 'added' AS INTEGER), CAST(change = 'removed' AS INTEGER) FROM ({SILVER_CHANGE_FEED_SQL})
+  ) GROUP BY ALL
+)
+"""
+TYPE_TRANSITIONS_SQL = f"""
+WITH dp AS (
+  SELECT id, ingest_date, arg_max({PAYLOAD_SQL}, (source_file, record_index)).brewery_type AS t
+  FROM brewery_snapshots WHERE id IS NOT NULL GROUP BY id, ingest_date
+),
+s AS (SELECT * FROM dp WHERE t IS NOT NULL QUALIFY lag(t) OVER (PARTITION BY id ORDER BY ingest_date) IS DISTINCT FROM t),
+c AS (SELECT id, t AS from_type, lead(t) OVER w AS to_type, date_diff('day', ingest_date, lead(ingest_date) OVER w) AS days
+  FROM s WINDOW w AS (PARTITION BY id ORDER BY ingest_date))
+SELECT from_type, to_type, count(*) AS n_changes, count(DISTINCT id) AS n_ids, avg(days) AS mean_days FROM c WHERE to_type IS NOT NULL GROUP BY ALL
+"""
 _BAD_COORDINATE = " OR ".join(
     f"{a} IS NULL OR {parse_coordinate_sql(a)} IS NULL OR isnan({parse_coordinate_sql(a)}) OR abs({parse_coordinate_sql(a)}) > {bound}"
     for a, bound in (("latitude", 90), ("longitude", 180))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from malthouse.operators import fetch as ops
+from malthouse.sources.landing import write_landed
 from malthouse.sources.paged import register
 from malthouse.plans.sql_fragments import announced_total_sql, is_json_array_sql, json_array_len_sql, last_value_sql
 from malthouse.sources.tables import load_table
@@ -47,25 +48,14 @@ def fetch_run_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_batches(records: DataFrame, root: str) -> None:
     """Write one JSON-array file per feed, date and batch (one record per line) under root.
 
-    Files go to root/feed=<feed>/ingest_date=<date>/, one file per batch. A
-    rerun replaces the dates it lands and leaves every other date alone; since
-    the partitions of a job are committed together, a stopped run leaves no
-    partial date behind and rerunning it lands each batch once.
+    Files are named <feed>/PART_<batch>_AT_<yyyy_mm_dd>.json and appear once all are
+    written, so a stopped run leaves none behind and rerunning it lands each batch once.
     """
     batches = records.groupBy("feed", "ingest_date", "batch").agg(
         F.sort_array(F.collect_list(F.struct("ordinal", "record"))).alias("rows")
     )
     text = F.concat(F.lit("["), F.array_join(F.transform("rows", lambda r: r["record"]), ",\n"), F.lit("]\n"))
-    (
-        batches.select("feed", "ingest_date", "batch", text.alias("value"))
-        .repartition("feed", "ingest_date", "batch")
-        .drop("batch")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", 1)
-        .partitionBy("feed", "ingest_date")
-        .text(root)
-    )
+    write_landed(batches.withColumn("content", text), root)
 
 
 def source_to_bronze(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +75,7 @@ def source_to_bronze(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 # Reference SQL (DuckDB, input tables as views) restating what each query returns.
-_RUNS_SQL = f"""
+RUNS_SQL = f"""
 SELECT f.run_id, f.feed, f.run_date, f.requested_at, f.total, CAST(coalesce(p.pp, 100) AS INTEGER) AS per_page
 FROM (SELECT *, {announced_total_sql('meta_body')} AS total FROM fetch_runs WHERE status = 200) f
 LEFT JOIN (SELECT run_id, min(per_page) AS pp FROM page_responses GROUP BY run_id) p USING (run_id)
@@ -95,14 +85,14 @@ _ARRAY_RESPONSES_SQL = (
     "SELECT *, json_array_length(body) AS n FROM page_responses "
     f"WHERE status = 200 AND {is_json_array_sql('body')}"
 )
-_PLANNED_SQL = (
+PLANNED_SQL = (
     "SELECT *, CAST(unnest(generate_series(1, CAST(greatest(ceil(total / per_page), 0) AS BIGINT))) AS INTEGER) AS page "
-    f"FROM ({_RUNS_SQL})"
+    f"FROM ({RUNS_SQL})"
 )
 PAGE_PLAN_SQL = f"""
 SELECT p.run_id, p.page, p.per_page, p.total,
   EXISTS (SELECT 1 FROM ({_ARRAY_RESPONSES_SQL}) a WHERE a.run_id = p.run_id AND a.page = p.page) AS received
-FROM ({_PLANNED_SQL}) p
+FROM ({PLANNED_SQL}) p
 """
 BAD_PAGE_RESPONSES_SQL = f"""
 SELECT page_id, run_id, page, problem, n_elements FROM (
@@ -114,10 +104,10 @@ SELECT page_id, run_id, page, problem, n_elements FROM (
   FROM (
     SELECT *, status = 200 AND {is_json_array_sql('body')} AS is_array, {json_array_len_sql('body')} AS n
     FROM page_responses
-  ) r LEFT JOIN ({_RUNS_SQL}) k USING (run_id)
+  ) r LEFT JOIN ({RUNS_SQL}) k USING (run_id)
 ) WHERE problem IS NOT NULL
 """
-_USED_SQL = (
+USED_SQL = (
     "SELECT run_id, page, arg_max(body, (requested_at, page_id)) AS body, arg_max(n, (requested_at, page_id)) AS n "
     f"FROM ({_ARRAY_RESPONSES_SQL}) GROUP BY run_id, page"
 )
@@ -125,16 +115,16 @@ FETCH_RECONCILIATION_SQL = f"""
 SELECT r.run_id, r.feed, r.run_date, r.total, CAST(coalesce(s.delivered, 0) AS BIGINT) AS delivered,
   CAST(coalesce(s.missing_pages, 0) AS INTEGER) AS missing_pages,
   coalesce(s.missing_pages, 0) = 0 AND coalesce(s.delivered, 0) = r.total AS complete
-FROM ({_RUNS_SQL}) r LEFT JOIN (
+FROM ({RUNS_SQL}) r LEFT JOIN (
   SELECT p.run_id, sum(u.n) AS delivered, count(*) FILTER (WHERE u.n IS NULL) AS missing_pages
-  FROM ({_PLANNED_SQL}) p LEFT JOIN ({_USED_SQL}) u USING (run_id, page) GROUP BY p.run_id
+  FROM ({PLANNED_SQL}) p LEFT JOIN ({USED_SQL}) u USING (run_id, page) GROUP BY p.run_id
 ) s USING (run_id)
 """
 PAGE_OVERLAP_RECORDS_SQL = f"""
 SELECT run_id, id, CAST(count(*) AS INTEGER) AS n_copies, list_sort(list(DISTINCT page)) AS pages FROM (
   SELECT run_id, page, json_extract_string({last_value_sql('e', "'id'")}, '$') AS id,
     json_type({last_value_sql('e', "'id'")}) AS t
-  FROM (SELECT run_id, page, unnest(json_extract(body, '$[*]')) AS e FROM ({_USED_SQL}))
+  FROM (SELECT run_id, page, unnest(json_extract(body, '$[*]')) AS e FROM ({USED_SQL}))
   WHERE json_type(e) = 'OBJECT'
 ) WHERE t = 'VARCHAR' GROUP BY run_id, id HAVING count(*) > 1
 """

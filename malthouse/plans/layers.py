@@ -67,12 +67,14 @@ def bronze_to_silver(
     0.0; location text keeps ASCII letters, digits and spaces, trimmed and
     lower-cased; whole-row duplicates are removed; every row gets one load stamp.
     The stamp defaults to the newest bronze landing time in whole seconds, so a
-    rebuild from the same bronze is identical.
+    rebuild from the same bronze is identical. `silver_path`_lost says how many
+    values of each column did not survive the conversion of types.
     """
     bronze = _bronze(spark, tables_dir)
-    if stamp is None:
-        stamp = silver_ops.latest_landing_stamp(bronze)
+    newest, lost = silver_ops.landing_summary(bronze)
+    stamp = stamp or newest
     path = silver_path or f"{new_workdir(spark, 'silver')}/silver"
+    spark.createDataFrame(list(lost.items()), "column_name string, n_lost bigint").coalesce(1).write.mode("overwrite").parquet(f"{path}_lost")
     return write_silver(silver_ops.silver_rows(bronze, stamp), path)
 
 

@@ -23,6 +23,7 @@ import http.client
 import json
 import math
 import os
+import re
 import time
 import urllib.parse
 import urllib.request
@@ -89,6 +90,28 @@ def announced_total(body: str) -> int:
     raise FetchError(f"count response total is not a number: {total!r}")
 
 
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def element_texts(body: str) -> list[str]:
+    """The elements of a JSON array, each exactly as written; ValueError for any other text."""
+    scan, after = json.JSONDecoder().raw_decode, lambda at: _SPACE.match(body, at).end()
+    at = after(0)
+    if body[at : at + 1] != "[":
+        raise ValueError("no array")
+    found, at = [], after(at + 1)
+    more = body[at : at + 1] != "]"
+    while more:
+        _, end = scan(body, at)
+        found.append(body[at:end])
+        at = after(end)
+        more = body[at : at + 1] == ","
+        at = after(at + 1) if more else at
+    if body[at : at + 1] != "]" or after(at + 1) != len(body):
+        raise ValueError("the array does not end with the text")
+    return found
+
+
 class PageRange(InputPartition):
     def __init__(self, first: int, last: int):
         self.first, self.last = first, last
@@ -124,11 +147,12 @@ class PagedDirectoryReader(DataSourceReader):
             return
         for page in range(partition.first, partition.last + 1):
             body = fetch_text(self.url, "page", page, self.per_page, self.timeout, self.retries)
-            records = json.loads(body)
-            if not isinstance(records, list):
-                raise FetchError(f"page {page} is not a JSON array")
+            try:
+                records = element_texts(body)
+            except ValueError as err:
+                raise FetchError(f"page {page} is not a JSON array: {err}") from err
             for position, record in enumerate(records):
-                yield page, position, self.per_page, json.dumps(record, ensure_ascii=False)
+                yield page, position, self.per_page, record
 
 
 class PagedDirectorySource(DataSource):

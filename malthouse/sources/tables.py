@@ -63,6 +63,47 @@ def replace_partitions(df: DataFrame, path: str, processed: DataFrame) -> None:
             spark.createDataFrame([], fields).write.mode("overwrite").parquet(folder)
 
 
+def refresh_partitions(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Make the table at `path` hold exactly the rows of `df`, rewriting only partitions whose rows changed.
+
+    Returns the partitions with what was done: created, rewritten, dropped or kept. The
+    number of a partition's rows and the sum of their hashes, which do not depend on
+    order, tell whether it changed; they lie beside the table in `path`_marks.
+    """
+    spark = df.sparkSession
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])  # alone, a null would not change the hash
+    marks = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(row.cast("decimal(38, 0)")).alias("mark"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in marks.schema.fields)
+    new, old = marks.alias("new"), read_if_written(spark, f"{path}_marks", kinds).alias("old")
+    same_key = [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in keys]
+    same_rows = (F.col("new.n_rows") == F.col("old.n_rows")) & (F.col("new.mark") == F.col("old.mark"))
+    action = (
+        F.when(F.col("old.n_rows").isNull(), "created").when(F.col("new.n_rows").isNull(), "dropped")
+        .when(same_rows, "kept").otherwise("rewritten")
+    )
+    found = new.join(old, same_key, "full").select(
+        *[F.when(F.col("new.n_rows").isNull(), F.col(f"old.{k}")).otherwise(F.col(f"new.{k}")).alias(k) for k in keys],
+        F.col("new.n_rows").alias("n_rows"), F.col("new.mark").alias("mark"), action.alias("action"),
+    ).checkpoint()
+    changed = found.where("action <> 'kept'").select(*keys)
+    if not changed.isEmpty():
+        kept = found.where("action = 'kept'").select(*marks.columns)
+        kept.write.mode("overwrite").parquet(f"{path}_marks")  # a run that stops from here on rewrites the others again
+        rows = df.alias("rows").join(changed.alias("changed"), [F.col(f"rows.{k}").eqNullSafe(F.col(f"changed.{k}")) for k in keys], "left_semi")
+        replace_partitions(rows, path, changed)
+        found.where("n_rows IS NOT NULL").select(*marks.columns).write.mode("overwrite").parquet(f"{path}_marks")
+    return found.select(*keys, "action")
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table in the order of `schema`; one that was never written has no rows."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+        return spark.createDataFrame([], schema)
+    found = spark.read.schema(schema).parquet(path)
+    return found.select(*spark.createDataFrame([], schema).columns)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a written table with its declared schema, in the declared column order.
 
@@ -103,8 +144,9 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, path: str
         if location and location[0]["data_type"].rstrip("/") != _normalise_location(spark, path):
             raise ValueError(f"table {name} exists at {location[0]['data_type']}, expected {path}")
         return
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {_quote_table(name)} ({columns}) USING {fmt} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {_quote_table(name)} ({columns}) USING {fmt} LOCATION '{escaped}'")
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = (
-    "brewery_snapshots", "landed_files", "page_responses", "fetch_runs", "field_rules",
+    "brewery_snapshots", "landed_files", "page_responses", "fetch_runs", "field_rules", "mirror_files", "history_responses",
 )
 
 

@@ -15,14 +15,14 @@ def test_source_to_bronze_lands_readable_batches_and_reruns_replace(spark, sf001
     n = records.count()
     assert n > 0
     assert records.groupBy("feed", "ingest_date", "ordinal").count().where("count > 1").count() == 0
-    files = spark.read.text(f"{out}/bronze", wholetext=True)
+    files = spark.read.option("recursiveFileLookup", True).text(f"{out}/bronze", wholetext=True)
     lengths = files.select(F.json_array_length("value").alias("n"))
     assert lengths.where(F.col("n").isNull()).count() == 0
     assert lengths.agg(F.sum("n")).first()[0] == n
     per_batch = records.groupBy("feed", "ingest_date", "batch").count().collect()
     assert files.count() == len(per_batch) and all(r["count"] <= 1000 for r in per_batch)
     ingest.source_to_bronze(spark, sf001, out)
-    assert spark.read.text(f"{out}/bronze", wholetext=True).count() == len(per_batch)
+    assert spark.read.option("recursiveFileLookup", True).text(f"{out}/bronze", wholetext=True).count() == len(per_batch)
     report = spark.read.parquet(f"{out}/report")
     assert report.where("outcome = 'landed'").count() >= 1
 

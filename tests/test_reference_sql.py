@@ -16,6 +16,7 @@ QUERIES = {
         "daily_snapshot_stats", "snapshot_changes", "first_and_last_seen", "field_change_counts",
         "brewery_history_scd2", "conflicting_id_payloads", "late_landed_batches", "silver_current_upsert",
         "duplicate_rows_removed", "gold_change_between_days", "silver_change_feed", "silver_expectations",
+        "silver_partition_refresh", "type_transitions",
     ],
     "malthouse.plans.quality": [
         "file_record_counts", "file_size_histogram", "count_reconciliation", "bronze_manifest",
@@ -32,6 +33,8 @@ QUERIES = {
     "malthouse.plans.streams": ["streaming_gold_counts", "streaming_late_cutoff_counts", "streaming_file_validation"],
     "malthouse.plans.bronze": ["date_partitioned_bronze_write"],
     "malthouse.plans.refresh": ["gated_refresh"],
+    "malthouse.plans.service": ["service_refresh"],
+    "malthouse.plans.records": ["json_scan", "conform_types", "mirror_agreement"],
     "malthouse.plans.rebuild": ["landed_json_to_silver"],
 }
 CASES = [(m, q) for m, names in QUERIES.items() for q in names]
