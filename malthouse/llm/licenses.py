@@ -1,15 +1,18 @@
 """Licence scan with a positional index of rare words, in DataFrame functions only.
 
-Short templates of licence wording are indexed by word and position. The licence
-words of texts that have a template's key phrase word for word are looked up, and
-the template matches where several of them stand at the same distance as in it.
+Notices are indexed by their rarest words, as the scanned texts themselves show
+them, and by the words' positions. Where enough of a notice's rare words stand in a
+text at the same distances, it is a candidate; the notice's key phrase, which must
+be there word for word, confirms it.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from malthouse.workspace import checkpoint_root
@@ -41,15 +44,22 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, notices: Sequence[tuple[str, str, str]] = TEMPLATES, rare_words: int = 16, min_share: float = 0.5,
+    id_col: str = "doc_id", text_col: str = "text",
+) -> DataFrame:
     """Find licence names and notices in whole texts.
 
+    `notices` (label, wording, key phrase) may be of any length. A text carries one if
+    it has the key phrase, and its words hold, at the right distances, `min_share` of the
+    rarity of the notice's `rare_words` rarest words, and as much of those outside the key phrase.
+
     Words are runs of digits, letters a-z (A-Z lower-cased) and non-ASCII
     characters. Returns one row per input row: the id, n_words, n_base (places
     of the names in PHRASES), first_word and last_word (the first and last place's
     start, counted in words from 0, null without one), base_labels, labels (the
-    templates' too; both distinct, sorted and comma-joined) and score: the share of
-    the rarity of a template's words that the best match has, 0.5 for a name alone, else 0.
+    notices' too; both distinct, sorted and comma-joined) and score: the share of
+    the rarity of a notice's words that the best match has, 0.5 for a name alone, else 0.
 
     Null and empty texts have no words and no labels. Repeated rows and rows without an id each get a row.
     """
@@ -59,18 +69,19 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     words = F.trim(F.regexp_replace(lowered, _BETWEEN_WORDS, "  "))
     spaced = docs.select(F.col(id_col).alias("id"), words.alias("words"))
     spaced = spaced.select("id", F.when(F.col("words") != "", F.concat(F.lit(" "), "words", F.lit(" "))).otherwise("").alias("words"))
-    vocabulary = sorted({w for _, wording, _ in TEMPLATES for w in wording.split()} - _COMMON)
+    notices = [(label, _words(wording), " ".join(_words(key))) for label, wording, key in notices]
+    vocabulary = sorted({w for _, wording, _ in notices for w in wording} - _COMMON)
     places = F.filter(
         F.transform(F.split(F.trim("words"), "  "), lambda w, i: F.struct(w.alias("word"), i.alias("place"))),
         lambda x: x["word"].isin(vocabulary),
     )
-    likely = reduce(Column.__or__, [F.contains("words", F.lit(_spaced(w))) for w in vocabulary])
+    likely = F.exists(F.array(*[F.lit(_spaced(w)) for w in vocabulary]), lambda w: F.contains(F.col("words"), w))
     found = spaced.select(
         "id", _count("words").alias("n_words"), *_names(F.col("words")),
         F.when(likely, places).alias("places"),
-        F.when(likely, F.array_compact(F.array(*[F.when(F.contains("words", F.lit(_spaced(key))), F.lit(label)) for label, _, key in TEMPLATES]))).alias("keys"),
+        F.when(likely, F.array_compact(F.array(*[F.when(F.contains("words", F.lit(_spaced(key))), F.lit(label)) for label, _, key in notices]))).alias("keys"),
     ).checkpoint().withColumn("row", F.monotonically_increasing_id())
-    matches = _matches(found)
+    matches = _matches(found, notices, rare_words, min_share)
     labels = F.array_sort(F.array_distinct(F.concat("base", F.coalesce("templates", F.array().cast("array<string>")))))
     score = F.greatest(F.coalesce("share", F.lit(0.0)), F.when(F.col("n_base") > 0, 0.5).otherwise(0.0))
     return found.join(matches, "row", "left").select(
@@ -79,6 +90,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
+def _words(text: str) -> list[str]:
+    return re.sub(_BETWEEN_WORDS, " ", text.translate(str.maketrans(_UPPER, _LOWER))).split()
+
+
 def _spaced(phrase: str) -> str:
     return "".join(f" {w} " for w in phrase.split())
 
@@ -106,12 +121,16 @@ def _names(words: Column) -> list[Column]:
     ]
 
 
-def _matches(found: DataFrame) -> DataFrame:
-    """Verified templates per row: (row, templates, share)."""
+def _matches(found: DataFrame, notices: list[tuple[str, list[str], str]], rare_words: int, min_share: float) -> DataFrame:
+    """Verified notices per row: (row, templates, share)."""
     spark = found.sparkSession
     postings = spark.createDataFrame(
-        [(w, label, i) for label, wording, _ in TEMPLATES for i, w in enumerate(wording.split()) if w not in _COMMON],
-        "word string, template string, at int",
+        [
+            (w, label, i, not key_at <= i < key_at + len(key.split()))
+            for label, wording, key in notices for key_at in [_place(wording, key.split())]
+            for i, w in enumerate(wording) if w not in _COMMON
+        ],
+        "word string, template string, at int, outside boolean",
     )
     hits = found.where(F.size("places") > 0).select("row", "keys", F.explode("places").alias("hit")).select("row", "keys", "hit.*")
     total = found.count()
@@ -119,12 +138,26 @@ def _matches(found: DataFrame) -> DataFrame:
         "word", F.log1p(F.lit(float(total)) / F.col("texts")).alias("idf")
     )
     weighed = postings.join(rarity, "word", "left").withColumn("idf", F.coalesce("idf", F.log1p(F.lit(float(total)))))
-    full = weighed.groupBy("template").agg(F.sum("idf").alias("full"))
-    # The templates' words are few, so every task gets them all and no common word fills one task.
-    aligned = (
-        hits.where(F.size("keys") > 0).join(F.broadcast(weighed), "word").where(F.array_contains("keys", F.col("template")))
-        .groupBy("row", "template", (F.col("place") - F.col("at")).alias("start"))
-        .agg(F.sum("idf").alias("held"), F.count(F.lit(1)).alias("n")).where("n >= 2")
+    # Rarest first, those inside and outside the key phrase apart, so both are always looked up.
+    rarest = Window.partitionBy("template", "outside").orderBy(F.desc("idf"), "at")
+    index = weighed.withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= rare_words).drop("rank")
+    weight = [F.sum("idf").alias("all"), F.sum(F.when(F.col("outside"), F.col("idf")).otherwise(0.0)).alias("beyond")]
+    full = index.groupBy("template").agg(*weight).select("template", F.col("all").alias("full"), F.col("beyond").alias("full_beyond"))
+    # The notices' words are few, so every task gets them all and no common word fills one task.
+    candidates = (
+        hits.join(F.broadcast(index), "word").groupBy("row", "keys", "template", (F.col("place") - F.col("at")).alias("start"))
+        .agg(F.count(F.lit(1)).alias("n"), *weight).where("n >= 2").join(F.broadcast(full), "template")
+        .where((F.col("all") >= min_share * F.col("full")) & (F.col("beyond") >= min_share * F.col("full_beyond")))
     )
-    shares = aligned.join(full, "template").groupBy("row", "template").agg(F.max(F.least(F.lit(1.0), F.col("held") / F.col("full"))).alias("share"))
-    return shares.groupBy("row").agg(F.collect_set("template").alias("templates"), F.max("share").alias("share"))
+    verified = candidates.where(F.array_contains("keys", F.col("template")))
+    return verified.groupBy("row").agg(
+        F.collect_set("template").alias("templates"), F.max(F.least(F.lit(1.0), F.col("all") / F.col("full"))).alias("share")
+    )
+
+
+def _place(wording: list[str], key: list[str]) -> int:
+    """Where the key phrase stands in the wording."""
+    for i in range(len(wording) - len(key) + 1):
+        if wording[i : i + len(key)] == key:
+            return i
+    raise ValueError(f"the key phrase {' '.join(key)!r} is not part of its notice")

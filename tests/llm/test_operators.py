@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zipfile
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from malthouse.llm import warc
 from malthouse.llm.dialogues import rotate_perspectives
 from malthouse.llm.jaccard import _links, _rare_shingles, shingle_components
 from malthouse.llm.language import codewords, predict_languages, train_languages
-from malthouse.llm.licenses import TEMPLATES, scan_licenses
+from malthouse.llm.licenses import PHRASES, TEMPLATES, scan_licenses
 from malthouse.llm.lines import drop_shared_lines, line_verdicts
 from malthouse.llm.mixing import mix_sources
 from malthouse.llm.nearest import exact_top_k
@@ -244,6 +245,32 @@ def test_every_notice_of_a_text_is_found(spark):
         assert r.score == pytest.approx(1)
 
 
+def test_a_key_phrase_alone_is_no_notice(spark):
+    # Made-up texts: key phrases alone, wordings with one word changed, and with words torn apart.
+    rows = [(i, f"see {key} there", None, None) for i, (_, _, key) in enumerate(TEMPLATES)]
+    rows += [(100 + i, " so ".join(w for w in wording.split()), None, None) for i, (_, wording, _) in enumerate(TEMPLATES)]
+    found = {r.doc_id: r for r in scan_licenses(table(spark, rows)).collect()}
+    assert all(r.labels == r.base_labels for r in found.values())
+    long = " ".join(f"w{i}" for i in range(400))
+    own = [("own", f"{long} the Key-Phrase {long}", "key phrase")]
+    texts = {1: f"x {long} the key phrase {long}", 2: f"{long} the other phrase {long}", 3: "the key phrase", 4: f"the key phrase {long}"}
+    found = {r.doc_id: r.labels for r in scan_licenses(table(spark, [(i, t, None, None) for i, t in texts.items()]), own).collect()}
+    assert found == {1: "own", 2: "", 3: "", 4: "own"}
+
+
+def test_names_match_brute_force(spark):
+    rng = random.Random(11)
+    words = ["GNU", "general", "public", "License", "apache", "cc", "BY", "mit", "é", "x1"]
+    texts = ["".join(w + rng.choice([" ", "-", ", ", "\n"]) for w in rng.choices(words, k=rng.randrange(60))) for _ in range(300)]
+    found = {r.doc_id: r for r in scan_licenses(table(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()}
+    for i, text in enumerate(texts):
+        have = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(k, label) for phrase, label in PHRASES.items() for k in range(len(have)) if have[k : k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        want = (len(have), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+        assert (found[i].n_words, found[i].n_base, found[i].first_word, found[i].last_word, found[i].base_labels) == want
+
+
 def test_archives_round_trip(spark):
     # Made-up pages: equal payloads, a null one, and an address with a line break.
     payloads = {1: "a", 2: "b" * 70_000, 3: "a", 4: None, 5: "", 6: "a", 7: "é\r\n\r\nx"}
