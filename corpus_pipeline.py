@@ -16,6 +16,7 @@ from malthouse.llm.mixing import mix_sources
 from malthouse.llm.packing import pack_documents
 from malthouse.llm.passages import remove_repeated_passages
 from malthouse.llm.queries import tokenizer_json
+from malthouse.llm.text import without
 from malthouse.sources.tables import load_table
 from malthouse.workspace import new_workdir
 
@@ -26,13 +27,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (80 % of 5-word shingles)."""
+    """Keep the document with the smallest id of each group of near copies (80 % of 5-word shingles).
+
+    Rows that repeat an id are one document, of which any one row stays.
+    """
     groups = shingle_components(docs, shingle_words=5, percent=80)
     later = groups.where("component_id < doc_id").select("doc_id").distinct()
     first = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
     if docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
         return first
-    # Rows that repeat an id are one document; rows without an id are documents of their own.
+    # Rows without an id are documents of their own.
     return first.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(first.where("doc_id IS NULL"))
 
 
@@ -47,7 +51,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The documents come in the order of the mix, each repeat at a place of its own.
     Documents without an id are taken once, at places spread over the mix.
+    A column that is already called place gives way to the new one.
     """
+    docs = without(docs, ["place", "places", "mixed_id"])
     mixed = mix_sources(docs, [5, 2, 1]).where("size > 0 AND doc_id IS NOT NULL")
     times = F.round(F.sum("taken") / F.sum("size")).cast("int")
     places = F.slice(F.array_sort(F.flatten(F.collect_list("places"))), F.lit(1), times)
