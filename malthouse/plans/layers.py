@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from malthouse.contract import GOLD_COUNT, GOLD_KEYS, GOLD_SCHEMA, SILVER_FIELDS, SILVER_SCHEMA, SILVER_STAMP
+from malthouse.contract import GOLD_COUNT, GOLD_KEYS, GOLD_SCHEMA, GOLD_STAMP, SILVER_FIELDS, SILVER_SCHEMA, SILVER_STAMP
 from malthouse.operators import gold as gold_ops
 from malthouse.operators import silver as silver_ops
 from malthouse.operators import summary
@@ -109,6 +109,18 @@ def refresh_gold(
     return write_gold(gold_ops.gold_rows(silver, stamp), table_name, gold_path)
 
 
+def update_gold(changes: DataFrame, table_name: str, gold_path: str, stamp: datetime | None = None) -> DataFrame:
+    """Bring the gold table in line with silver rows that were added or removed, as silver_change_feed lists them.
+
+    This is the daily gold step where the changes are known: silver itself is not read.
+    Apply each day once, in order. The table is created if absent.
+    """
+    spark = changes.sparkSession
+    ensure_table(spark, table_name, GOLD_SCHEMA, gold_path)
+    updated = gold_ops.apply_changes(spark.table(table_name), changes).checkpoint()  # the table is about to be replaced
+    return write_gold(silver_ops.with_load_stamp(updated, GOLD_STAMP, stamp), table_name, gold_path)
+
+
 def _gold_in_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_ops.count_by(_silver_in_memory(spark, tables_dir))
 
