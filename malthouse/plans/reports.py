@@ -13,6 +13,7 @@ from malthouse.functions.cleaning import normalize_text
 from malthouse.operators import classify, linkage, locations, sketches
 from malthouse.operators import silver as silver_ops
 from malthouse.operators.history import current_rows
+from malthouse.operators.neighbours import EARTH_RADIUS_KM, nearest_places
 from malthouse.plans.history import current_state
 from malthouse.plans.sql_fragments import CURRENT_ROWS_SQL, PAYLOAD_SQL, SILVER_ROWS_SQL, clean_text_sql, parse_coordinate_sql
 from malthouse.sources.tables import load_table
@@ -86,6 +87,12 @@ def swapped_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.swapped_coordinates(current_rows(_bronze(spark, tables_dir)))
 
 
+def nearest_breweries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each current brewery with usable coordinates, the k nearest others and their distance."""
+    usable = (F.col("latitude") != 0.0) & (F.col("longitude") != 0.0)
+    return nearest_places(current_state(spark, tables_dir).where(usable), k)
+
+
 def duplicate_listing_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids that are probably one business listed twice, linked through phone or website."""
     return linkage.duplicate_listing_clusters(current_state(spark, tables_dir))
@@ -229,6 +236,18 @@ c AS (SELECT country, median(lat) AS mlat, median(lon) AS mlon FROM p GROUP BY c
 SELECT id, country, lon AS latitude, lat AS longitude FROM p JOIN c USING (country)
 WHERE abs(lon) <= 90 AND abs(lat) <= 180 AND abs(lon - mlat) + abs(lat - mlon) < abs(lat - mlat) + abs(lon - mlon)
 """
+NEAREST_BREWERIES_SQL = f"""
+WITH p AS (
+  SELECT id, latitude, longitude, radians(latitude) AS la, radians(longitude) AS lo FROM ({CURRENT_ROWS_SQL}) WHERE latitude <> 0.0 AND longitude <> 0.0
+),
+pairs AS (
+  SELECT a.id, b.id AS neighbour_id, 2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(a.la) * cos(b.la) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS distance_km
+  FROM p a JOIN p b ON a.id <> b.id
+)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance_km, neighbour_id) AS INTEGER) AS rank, neighbour_id, distance_km
+FROM pairs QUALIFY rank <= 5
+"""
 _LINK_KEYS_SQL = f"""
 SELECT id AS node, 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') AS key FROM ({CURRENT_ROWS_SQL})
 WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7

@@ -29,6 +29,7 @@ QUERIES = {
         "normalized_city_collisions", "colocated_breweries", "silver_partition_sizes",
         "count_rollup_country_state", "top_cities_per_country", "type_share_by_country",
         "country_bounding_boxes", "missing_coordinate_estimates", "duplicate_listing_clusters", "swapped_coordinates",
+        "nearest_breweries",
     ],
     "malthouse.plans.streams": ["streaming_gold_counts", "streaming_late_cutoff_counts", "streaming_file_validation"],
     "malthouse.plans.bronze": ["date_partitioned_bronze_write"],
