@@ -180,11 +180,11 @@ def page_overlap_records(page_responses: DataFrame) -> DataFrame:
     )
 
 
-def landing_records(fetch_runs: DataFrame, page_responses: DataFrame, batch_size: int = BATCH_SIZE):
-    """The records each feed's daily run lands, and a report per run.
+def landing_elements(fetch_runs: DataFrame, page_responses: DataFrame, batch_size: int = BATCH_SIZE):
+    """What each feed's daily run delivers, and a report per run.
 
-    Returns (records, report). records has one row per array element of the used
-    pages: feed, ingest_date, batch, ordinal, record (the element's JSON text).
+    Returns (elements, report). elements has one row per array element of the used
+    pages: feed, ingest_date, batch, ordinal, requested_at (of the run) and the element `e`.
     report has one row per feed and run_date with the run used and its outcome:
     landed, no_total, zero_total or missing_pages.
     """
@@ -196,16 +196,16 @@ def landing_records(fetch_runs: DataFrame, page_responses: DataFrame, batch_size
     complete = chosen.join(per_run, "run_id", "left").withColumn("missing", F.coalesce("missing", F.lit(0)))
     good = complete.where((F.col("missing") == 0) & (F.col("total") > 0)).select("run_id")
     pages = with_elements(planned.join(good, "run_id", "left_semi"), page_responses)
-    records = (
-        pages.select("feed", "run_date", "page", "per_page", F.posexplode("elements").alias("pos", "e"))
+    elements = (
+        pages.select("feed", "run_date", "requested_at", "page", "per_page", F.posexplode("elements").alias("pos", "e"))
         .select(
             "feed",
             F.col("run_date").alias("ingest_date"),
             ((F.col("page") - 1).cast("bigint") * F.col("per_page") + F.col("pos")).alias("ordinal"),
-            F.to_json("e").alias("record"),
+            "requested_at",
+            "e",
         )
         .withColumn("batch", (F.floor(F.col("ordinal") / batch_size) + 1).cast("int"))
-        .select("feed", "ingest_date", "batch", "ordinal", "record")
     )
     days = fetch_runs.select("feed", "run_date").distinct()
     outcome = (
@@ -218,4 +218,10 @@ def landing_records(fetch_runs: DataFrame, page_responses: DataFrame, batch_size
         "feed", "run_date", "run_id", F.col("total").cast("bigint"), F.col("missing").cast("int").alias("missing_pages"),
         outcome.alias("outcome"),
     )
-    return records, report
+    return elements, report
+
+
+def landing_records(fetch_runs: DataFrame, page_responses: DataFrame, batch_size: int = BATCH_SIZE):
+    """landing_elements with each element as its JSON text: feed, ingest_date, batch, ordinal and record."""
+    elements, report = landing_elements(fetch_runs, page_responses, batch_size)
+    return elements.select("feed", "ingest_date", "batch", "ordinal", F.to_json("e").alias("record")), report
