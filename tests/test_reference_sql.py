@@ -37,6 +37,8 @@ QUERIES = {
     "malthouse.plans.service": ["service_refresh"],
     "malthouse.plans.records": ["json_scan", "conform_types", "mirror_agreement"],
     "malthouse.plans.rebuild": ["landed_json_to_silver"],
+    "malthouse.plans.repair": ["bronze_repair"],
+    "malthouse.plans.failover": ["mirror_failover"],
 }
 CASES = [(m, q) for m, names in QUERIES.items() for q in names]
 SCALES = ["sf0.01", "odd"]
