@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from malthouse.workspace import checkpoint_root
 
@@ -60,6 +61,22 @@ def column_profile(layers: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+OBSERVED_PROFILE = "layer string, n_rows long, position int, column_name string, data_type string, non_null long"
+
+
+def value_counts(columns: Sequence[str]) -> list[Column]:
+    """Metrics for observing a write: the number of rows, and each column's non-null values."""
+    return [F.count(F.lit(1)).alias("n_rows"), *[F.count(F.col(f"`{c}`")).alias(f"non_null_{c}") for c in columns]]
+
+
+def observed_profile(layer: str, schema: T.StructType, found: dict[str, int]) -> list[tuple]:
+    """Rows of OBSERVED_PROFILE from the value_counts that a write of this layer left; a write without rows may leave none."""
+    return [
+        (layer, found.get("n_rows", 0), i, f.name, f.dataType.simpleString(), found.get(f"non_null_{f.name}", 0))
+        for i, f in enumerate(schema.fields, 1)
+    ]
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number all rows 1..n in a total order without moving them into one partition.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from malthouse.contract import GOLD_COUNT, GOLD_KEYS, GOLD_SCHEMA, GOLD_STAMP, SILVER_FIELDS, SILVER_SCHEMA, SILVER_STAMP
@@ -33,14 +33,14 @@ def _silver_in_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_ops.clean_records(_bronze(spark, tables_dir)).distinct()
 
 
-def write_silver(silver: DataFrame, path: str) -> DataFrame:
+def write_silver(silver: DataFrame, path: str, seen: Observation | None = None) -> DataFrame:
     """Replace the silver table at `path` (partitioned by country) and read it back.
 
     The reread uses the declared schema, so the column order and types are the
-    declared ones and every column is nullable.
+    declared ones and every column is nullable. `seen` takes the counts of what is written.
     """
     rows = silver_ops.mark_empty_country(silver.select(*SILVER_SCHEMA.fieldNames()))
-    write_partitioned(rows, path, SILVER_PARTITION, replace="all")
+    write_partitioned(rows, path, SILVER_PARTITION, replace="all", seen=seen)
     return read_silver(silver.sparkSession, path)
 
 
@@ -49,11 +49,11 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return silver_ops.unmark_empty_country(read_table(spark, path, SILVER_SCHEMA))
 
 
-def write_gold(gold: DataFrame, name: str, path: str) -> DataFrame:
-    """Create the gold table if absent (failing if it differs) and replace its rows."""
+def write_gold(gold: DataFrame, name: str, path: str, seen: Observation | None = None) -> DataFrame:
+    """Create the gold table if absent (failing if it differs) and replace its rows; `seen` takes their counts."""
     spark = gold.sparkSession
     ensure_table(spark, name, GOLD_SCHEMA, path)
-    overwrite_table(gold, name)
+    overwrite_table(gold.observe(seen, *summary.value_counts(gold.columns)) if seen else gold, name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from malthouse.operators.summary import value_counts
 from malthouse.workspace import table_path
 
 # Bound the size of written files; a skewed partition value is split across files.
@@ -23,18 +24,23 @@ def write_partitioned(
     partition_by: tuple[str, ...] | list[str],
     fmt: str = "parquet",
     replace: str = "all",
+    seen: Observation | None = None,
 ) -> None:
     """Write `df` partitioned by columns.
 
     replace='all' replaces the whole table; replace='partitions' replaces only the
     partitions present in `df` (a rerun of one date leaves the other dates alone).
     Rows are rebalanced on the partition columns so each value gets few files,
-    while adaptive execution splits a value that holds most rows.
+    while adaptive execution splits a value that holds most rows. `seen` takes the counts of
+    the rows written; they are taken after the shuffle, where a lost executor's tasks
+    do not count twice.
     """
     mode = {"all": "static", "partitions": "dynamic"}[replace]
+    rows = df.hint("rebalance", *partition_by)
+    if seen:
+        rows = rows.observe(seen, *value_counts(df.columns))
     (
-        df.hint("rebalance", *partition_by)
-        .write.format(fmt)
+        rows.write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -118,7 +124,7 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _quote_table(name: str) -> str:
+def quote_table(name: str) -> str:
     """A table name with each of its parts (catalog, schema, table) quoted."""
     return ".".join(_quote(part) for part in name.split("."))
 
@@ -140,13 +146,13 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, path: str
         have = [(f.name, f.dataType.simpleString()) for f in existing.fields]
         if want != have:
             raise ValueError(f"table {name} exists with schema {have}, expected {want}")
-        location = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_table(name)}").where("col_name = 'Location'").collect()
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(name)}").where("col_name = 'Location'").collect()
         if location and location[0]["data_type"].rstrip("/") != _normalise_location(spark, path):
             raise ValueError(f"table {name} exists at {location[0]['data_type']}, expected {path}")
         return
     escaped = path.replace("\\", "\\\\").replace("'", "\\'")
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {_quote_table(name)} ({columns}) USING {fmt} LOCATION '{escaped}'")
+    spark.sql(f"CREATE TABLE {quote_table(name)} ({columns}) USING {fmt} LOCATION '{escaped}'")
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:

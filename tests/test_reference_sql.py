@@ -39,6 +39,7 @@ QUERIES = {
     "malthouse.plans.rebuild": ["landed_json_to_silver"],
     "malthouse.plans.repair": ["bronze_repair"],
     "malthouse.plans.failover": ["mirror_failover"],
+    "malthouse.plans.growth": ["silver_daily_append", "load_report"],
 }
 CASES = [(m, q) for m, names in QUERIES.items() for q in names]
 SCALES = ["sf0.01", "odd"]
