@@ -19,7 +19,7 @@ from malthouse.operators import quality as q
 from malthouse.operators import silver as silver_ops
 from malthouse.sources.current_table import VersionedTable
 from malthouse.sources.landed import parse_files
-from malthouse.sources.tables import read_table
+from malthouse.sources.tables import read_if_written, read_table
 from malthouse.functions.timeutil import MICROS_PER_DAY, utc_day_start_micros
 
 
@@ -95,7 +95,9 @@ def stream_gold_counts(bronze: DataFrame, table_root: str, checkpoint: str) -> D
     return table.read()
 
 
-CUTOFF_OUTPUT = "ingest_date date, n_rows long, dropped long"
+CUTOFF_COUNTS = "ingest_date date, n_rows long, dropped long, newest timestamp"
+FINAL_DAYS = "ingest_date date, n_rows long"
+
 
 def stream_late_cutoff_counts(
     bronze: DataFrame, table_root: str, checkpoint: str, lateness: timedelta = timedelta(days=1)
@@ -106,19 +108,36 @@ def stream_late_cutoff_counts(
     the others of the date are counted as dropped. Whether a row is late depends
     on its own times only, so the counts do not depend on the order of arrival.
     Counts are merged into a versioned table keyed by ingest_date.
+
+    Once a landing at or after a day's deadline has been seen, the day is final: its count is
+    written to `table_root`_final, one row per day, for readers that must not see a count
+    change. Only files that arrive out of order could still add to it; the returned counts have them.
     """
     spark = bronze.sparkSession
     lateness_micros = int(lateness.total_seconds() * 1_000_000)
     deadline = utc_day_start_micros(F.col("ingest_date")) + F.lit(MICROS_PER_DAY + lateness_micros)
+    final_path = f"{table_root}_final"
     on_time = F.coalesce(F.unix_micros("landed_at") < deadline, F.lit(False))
-    counts = bronze.groupBy("ingest_date").agg(F.count_if(on_time).alias("n_rows"), F.count_if(~on_time).alias("dropped"))
-    table = VersionedTable(spark, table_root, T._parse_datatype_string(CUTOFF_OUTPUT))
+    counts = bronze.groupBy("ingest_date").agg(
+        F.count_if(on_time).alias("n_rows"), F.count_if(~on_time).alias("dropped"), F.max("landed_at").alias("newest")
+    )
+    table = VersionedTable(spark, table_root, T._parse_datatype_string(CUTOFF_COUNTS))
+
+    def merge(batch: DataFrame, _epoch: int) -> None:
+        merge_by_key(table, batch, ["ingest_date"])
+        days = table.read()
+        reached = days.agg(F.max(F.unix_micros("newest"))).first()[0]
+        final = days.where((deadline <= F.lit(reached)) & (F.col("n_rows") > 0)).select("ingest_date", "n_rows")
+        # A repeated micro-batch finds its days there already.
+        new = final.join(read_if_written(spark, final_path, FINAL_DAYS), "ingest_date", "left_anti")
+        new.coalesce(1).write.mode("append").parquet(final_path)
+
     _run(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _epoch: merge_by_key(table, batch, ["ingest_date"]))
+        .foreachBatch(merge)
     )
-    return table.read().where(F.col("n_rows") > 0)
+    return table.read().where(F.col("n_rows") > 0).drop("newest")
 
 
 FINDINGS_SCHEMA = T.StructType(

@@ -92,3 +92,22 @@ def test_late_cutoff_counts_do_not_depend_on_arrival_order(spark):
     stream = spark.readStream.schema("ingest_date date, landed_at timestamp").option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
     got = jobs.stream_late_cutoff_counts(stream, f"{work}/counts", f"{work}/ck")
     assert [tuple(r) for r in got.collect()] == [(day, 4, 1)]
+
+
+def test_a_day_becomes_final_once_when_its_cutoff_has_passed(spark):
+    days = [dt.date(2026, 2, 2), dt.date(2026, 2, 3), dt.date(2026, 2, 9)]
+    # made-up landings; each run of the stream brings one more list
+    runs = [
+        [(days[0], dt.datetime(2026, 2, 2, 18)), (days[1], dt.datetime(2026, 2, 3, 18))],
+        [(days[0], dt.datetime(2026, 2, 3, 9)), (days[1], dt.datetime(2026, 2, 4, 0, 0))],
+        [(days[2], dt.datetime(2026, 2, 9, 18)), (days[0], dt.datetime(2026, 2, 9, 18))],
+    ]
+    work = new_workdir(spark, "t-stream-final")
+    seen = []
+    for rows in runs:
+        spark.createDataFrame(rows, "ingest_date date, landed_at timestamp").coalesce(1).write.mode("append").parquet(f"{work}/in")
+        stream = spark.readStream.schema("ingest_date date, landed_at timestamp").parquet(f"{work}/in")
+        jobs.stream_late_cutoff_counts(stream, f"{work}/counts", f"{work}/ck")
+        final = spark.read.schema(jobs.FINAL_DAYS).parquet(f"{work}/counts_final")
+        seen.append(sorted(tuple(r) for r in final.collect()))
+    assert seen == [[], [(days[0], 2)], [(days[0], 2), (days[1], 2)]]
