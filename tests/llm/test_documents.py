@@ -1,9 +1,9 @@
-"""Source targets and language predictions over whole document tables, against plain recounts."""
+"""Source targets, language predictions and dialogues over whole tables, against plain recounts."""
 
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -56,3 +56,27 @@ def test_languages_of_documents_that_were_not_learned_from(spark, data_root):
     right = sum(p == t for p, t in judged) / len(judged)
     assert len(judged) > 100 and right >= 0.97
     assert right > max(Counter(t for _, t in judged).values()) / len(judged)
+
+
+def plain_perspectives(turns):
+    """Every turn of a dialogue as each of its speakers would see it: (dialogue, perspective, turn, role, name, rendered, learned)."""
+    dialogues = defaultdict(list)
+    for t in turns:
+        dialogues[t.conv_id].append(t)
+    clean = lambda text: text.replace("<|", "< |").replace("|>", "| >")
+    for conv, said in dialogues.items():
+        for me in {t.role for t in said} - {None, "system"}:
+            for t in said:
+                role = "assistant" if t.role == me else "system" if t.role == "system" else "user"
+                name = t.role if role == "user" else None
+                head = role if name is None else f"{role} name={clean(re.sub('[\\r\\n]+', ' ', name))}"
+                body = clean(t.text or "") + "<|end|>\n"
+                yield conv, me, t.turn, role, name, f"<|{head}|>\n{body}", body if role == "assistant" else ""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_every_speaker_sees_every_turn(spark, data_root, scale):
+    turns = spark.read.parquet(os.path.join(data_root, scale, "conversations.parquet")).collect()
+    found = queries.dialogue_perspectives(spark, os.path.join(data_root, scale)).collect()
+    shown = [(*r[:6], r.rendered[r.mask_start : r.mask_start + r.mask_length]) for r in found]
+    assert Counter(shown) == Counter(plain_perspectives(turns))
