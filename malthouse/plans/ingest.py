@@ -5,6 +5,8 @@ Each function takes (spark, tables_dir) and returns a DataFrame.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,17 +144,24 @@ FROM (
 """
 
 
-def paged_records(spark: SparkSession, url: str, per_page: int = 100, total: int | None = None, batch_size: int = 1000) -> DataFrame:
+def paged_records(
+    spark: SparkSession, url: str | list[tuple[str, int]], per_page: int = 100, total: int | None = None, batch_size: int = 1000
+) -> DataFrame:
     """Read a paged directory service through the paged_directory source and number its records.
 
     Returns (page, position, per_page, record, ordinal, batch) with
     ordinal = (page - 1) * per_page + position and batch = ordinal div batch_size + 1,
-    ready for land_batches.
+    ready for land_batches. A list of (url, per_page) reads many services at once; `service`
+    is then each record's place in the list.
     """
     register(spark)
-    reader = spark.read.format("paged_directory").option("url", url).option("per_page", per_page)
-    if total is not None:
-        reader = reader.option("total", total)
+    reader = spark.read.format("paged_directory")
+    if isinstance(url, str):
+        reader = reader.option("url", url).option("per_page", per_page)
+        if total is not None:
+            reader = reader.option("total", total)
+    else:
+        reader = reader.option("services", json.dumps(url))
     rows = reader.load()
     ordinal = (F.col("page") - 1).cast("bigint") * F.col("per_page") + F.col("position")
     return rows.withColumn("ordinal", ordinal).withColumn("batch", (F.floor(ordinal / batch_size) + 1).cast("int"))

@@ -14,10 +14,16 @@ Spark writes for a text table partitioned by page.
 
 Register once per session with register(spark), then
 spark.read.format("paged_directory").option("url", ...).load().
+
+Many services are one read as well: the option services takes a JSON array of
+[url, per_page] pairs, and each row names its service by the place in that list.
+Their pages are numbered through and split together, so the number of tasks
+follows the pages and not the services.
 """
 
 from __future__ import annotations
 
+import bisect
 import glob
 import http.client
 import json
@@ -28,6 +34,8 @@ import time
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -35,6 +43,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from malthouse.shipping import ship_by_value
 
 SCHEMA = "page int, position int, per_page int, record string"
+# Without max_partitions a read has up to 64 tasks, and more only where each has this many pages.
+MIN_TASKS, PAGES_PER_TASK = 64, 500
+COUNT_REQUESTS_AT_ONCE = 16
 
 
 class FetchError(RuntimeError):
@@ -128,42 +139,53 @@ def plan_ranges(pages: int, max_partitions: int) -> list[PageRange]:
 
 class PagedDirectoryReader(DataSourceReader):
     def __init__(self, options: dict):
-        self.url = options["url"]
-        self.per_page = int(options.get("per_page", 100))
+        self.many = "services" in options
+        self.services = json.loads(options["services"]) if self.many else [(options["url"], int(options.get("per_page", 100)))]
         self.timeout = float(options.get("timeout", 30))
         self.retries = int(options.get("retries", 3))
-        self.max_partitions = int(options.get("max_partitions", 64))
-        if "total" in options:
-            self.total = int(options["total"])
+        if "total" in options and not self.many:
+            totals = [int(options["total"])]
         else:
-            self.total = announced_total(fetch_text(self.url, "meta", None, None, self.timeout, self.retries))
+            with ThreadPoolExecutor(COUNT_REQUESTS_AT_ONCE) as pool:
+                totals = list(pool.map(self._total, [url for url, _ in self.services]))
+        # The pages of all services are numbered through from 1; ends holds each service's last number.
+        self.ends = list(accumulate(math.ceil(max(n, 0) / size) for n, (_, size) in zip(totals, self.services)))
+        pages = self.ends[-1] if self.ends else 0
+        self.max_partitions = int(options.get("max_partitions", max(MIN_TASKS, pages // PAGES_PER_TASK)))
+
+    def _total(self, url: str) -> int:
+        return announced_total(fetch_text(url, "meta", None, None, self.timeout, self.retries))
 
     def partitions(self):
-        return plan_ranges(math.ceil(max(self.total, 0) / self.per_page), self.max_partitions)
+        return plan_ranges(self.ends[-1] if self.ends else 0, self.max_partitions)
 
     def read(self, partition: PageRange | None) -> Iterator[tuple]:
         if partition is None:
             # No pages were planned (a total of 0): Spark still reads once.
             return
-        for page in range(partition.first, partition.last + 1):
-            body = fetch_text(self.url, "page", page, self.per_page, self.timeout, self.retries)
+        for number in range(partition.first, partition.last + 1):
+            service = bisect.bisect_left(self.ends, number)
+            url, per_page = self.services[service]
+            page = number - (self.ends[service - 1] if service else 0)
+            body = fetch_text(url, "page", page, per_page, self.timeout, self.retries)
             try:
                 records = element_texts(body)
             except ValueError as err:
                 raise FetchError(f"page {page} is not a JSON array: {err}") from err
             for position, record in enumerate(records):
-                yield page, position, self.per_page, record
+                row = (page, position, per_page, record)
+                yield (*row, service) if self.many else row
 
 
 class PagedDirectorySource(DataSource):
-    """Spark data source `paged_directory` (options: url, per_page, total, timeout, retries, max_partitions)."""
+    """Spark data source `paged_directory` (options: url, per_page, total or services; timeout, retries, max_partitions)."""
 
     @classmethod
     def name(cls) -> str:
         return "paged_directory"
 
     def schema(self) -> str:
-        return SCHEMA
+        return f"{SCHEMA}, service int" if "services" in self.options else SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
         return PagedDirectoryReader(self.options)

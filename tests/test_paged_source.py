@@ -41,6 +41,18 @@ def test_zero_total_reads_nothing(spark):
     assert paged_records(spark, mirror({}, {"total": 0})).count() == 0
 
 
+def test_many_services_are_one_read(spark):
+    # made-up services: one without records, and pages of different sizes
+    services = [(mirror({1: [{"id": f"{n}a"}, {"id": f"{n}b"}], 2: [{"id": f"{n}c"}]}, {"total": 3}), 2) for n in range(80)]
+    services[3] = (mirror({}, {"total": 0}), 2)
+    services[5] = (mirror({1: [{"id": "5a"}, {"id": "5b"}, {"id": "5c"}]}, {"total": 3}), 3)
+    rows = paged_records(spark, services)
+    assert rows.rdd.getNumPartitions() <= paged.MIN_TASKS
+    got = sorted((r.service, r.ordinal, json.loads(r.record)["id"]) for r in rows.collect())
+    assert got == [(n, i, f"{n}{c}") for n in range(80) if n != 3 for i, c in enumerate("abc")]
+    assert paged_records(spark, []).count() == 0
+
+
 def test_missing_total_and_bad_pages_fail(spark):
     with pytest.raises(Exception):
         paged_records(spark, mirror({}, {"count": 3})).count()
