@@ -192,18 +192,18 @@ def day_payloads(bronze: DataFrame) -> DataFrame:
     )
 
 
-def current_rows(bronze: DataFrame) -> DataFrame:
+def current_rows(bronze: DataFrame, fields: tuple[str, ...] | list[str] = RAW_FIELDS) -> DataFrame:
     """Per id: its latest day's payload (ties on the day by greatest source_file, record_index).
 
     One aggregation with partial aggregation, so an id holding many rows does
-    not gather them in one task. Fields are not cleaned here.
+    not gather them in one task. Only the named fields are carried; they are not cleaned here.
     """
     order = F.struct("ingest_date", "source_file", "record_index")
     return (
         bronze.where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.max_by(F.struct(payload().alias("p"), F.col("ingest_date")), order).alias("w"))
-        .select(*[F.col(f"w.p.{f}").alias(f) for f in RAW_FIELDS], F.col("w.ingest_date").alias("as_of"))
+        .agg(F.max_by(F.struct(payload(fields=fields).alias("p"), F.col("ingest_date")), order).alias("w"))
+        .select(*[F.col(f"w.p.{f}").alias(f) for f in fields], F.col("w.ingest_date").alias("as_of"))
     )
 
 

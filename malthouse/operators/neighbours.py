@@ -2,14 +2,12 @@
 
 Space is divided into cubes whose side doubles from level to level. A place starts at
 the finest level whose cube around it holds enough others: its nearest ones can't be
-farther away than that cube is wide, so only the cubes within that reach are searched.
+farther away than that cube's farthest corner, so only places within that reach are compared.
 Places in cities thus look at streets, and lone ones at continents.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,11 +42,12 @@ def _start_levels(spots: DataFrame, k: int) -> DataFrame:
     """Add `start`: the finest level at which the spot's cube holds more than k places.
 
     Only cubes with at most k places tell something, so k + 1 spots of each are
-    enough; Spark drops the others before the shuffle.
+    enough; Spark drops the others before the shuffle. Ids stay behind, only their number is needed.
     """
     cube = Window.partitionBy(*_CUBE)
-    few = _cubes(spots, FINEST, WHOLE).withColumn("nth", F.row_number().over(cube.orderBy(*_SPOT))).where(F.col("nth") <= k + 1)
-    sparse = few.withColumn("held", F.sum(F.size("ids")).over(cube)).where(F.col("held") <= k)
+    leveled = _cubes(spots.withColumn("n", F.size("ids")), FINEST, WHOLE).select(*_CUBE, *_SPOT, "n")
+    few = leveled.withColumn("nth", F.row_number().over(cube.orderBy(*_SPOT))).where(F.col("nth") <= k + 1)
+    sparse = few.withColumn("held", F.sum("n").over(cube)).where(F.col("held") <= k)
     found = sparse.groupBy(*_SPOT).agg(F.max("level").alias("sparse"))
     start = F.least(F.coalesce(F.col("sparse") + 1, F.lit(FINEST)), F.lit(WHOLE))
     return spots.join(found, _SPOT, "left").withColumn("start", start).drop("sparse")
@@ -60,28 +59,38 @@ def nearest_places(places: DataFrame, k: int = 5) -> DataFrame:
     `places` has distinct ids with latitude and longitude in degrees, never null. Equally distant ids
     are ranked by id. Ids at one spot are searched for together, so a spot may hold any number.
     """
+    places = places.select("id", *_SPOT).checkpoint()
     at_spot = Window.partitionBy(*_SPOT).orderBy("id")
-    first_ids = places.select("id", *_SPOT).withColumn("nth", F.row_number().over(at_spot)).where(F.col("nth") <= k + 1)
+    first_ids = places.withColumn("nth", F.row_number().over(at_spot)).where(F.col("nth") <= k + 1)
     spots = _on_sphere(first_ids.groupBy(*_SPOT).agg(F.collect_list("id").alias("ids"))).checkpoint()
-
-    # A cube of the start level is at most sqrt(3) sides wide. Cubes of twice the side are searched.
-    reach = F.pow(F.lit(2.0), F.col("start")) * (math.sqrt(3) + 1e-6)
-    side = F.pow(F.lit(2.0), F.col("start") + 1)
-    asked = _start_levels(spots, k).select(*[F.col(c).alias(f"own_{c}") for c in _SPOT], "x", "y", "z", "start")
+    spots = _start_levels(spots, k).checkpoint()
+
+    # Enough places lie within the cube of the start level, so none farther than its farthest corner
+    # counts. Cubes of twice the side are searched.
+    own_side, side = F.pow(F.lit(2.0), F.col("start")), F.pow(F.lit(2.0), F.col("start") + 1)
+    into = {a: F.col(a) - F.floor(F.col(a) / own_side) * own_side for a in "xyz"}
+    corner = F.sqrt(sum(F.pow(F.greatest(d, own_side - d), F.lit(2.0)) for d in into.values()))
+    asked = spots.select(*[F.col(c).alias(f"own_{c}") for c in _SPOT], "x", "y", "z", "start", (corner * (1 + 1e-6) + 1e-9).alias("reach"))
+    reach = F.col("reach")
     for a in "xyz":
         low, high = F.greatest(F.col(a) - reach, F.lit(0.0)), F.least(F.col(a) + reach, F.lit(2.0))
         asked = asked.withColumn(f"c{a}", F.explode(F.sequence(F.floor(low / side), F.floor(high / side))))
-    asked = asked.withColumn("level", F.col("start") + 1).select("own_latitude", "own_longitude", *_CUBE)
+    asked = asked.withColumn("level", F.col("start") + 1).select("own_latitude", "own_longitude", "reach", *_CUBE)
 
-    held = _cubes(spots, FINEST + 1, WHOLE + 1).select(*_CUBE, *_SPOT, "ids")
+    # Most of the levels are finer or coarser than any that is searched.
+    searched = spots.agg(F.coalesce(F.min("start"), F.lit(WHOLE)).alias("first"), F.coalesce(F.max("start"), F.lit(WHOLE)).alias("last")).first()
+    held = _cubes(spots.select(*_SPOT, "ids", "x", "y", "z"), searched["first"] + 1, searched["last"] + 1).select(*_CUBE, *_SPOT, "ids")
     km = great_circle_km(F.col("own_latitude"), F.col("own_longitude"), F.col("latitude"), F.col("longitude"))
-    near = asked.join(held, _CUBE).select("own_latitude", "own_longitude", km.alias("km"), F.explode("ids").alias("other"))
+    # The reach is a straight line through the globe; a metre more covers the rounding of great distances.
+    within = 2 * EARTH_RADIUS_KM * F.asin(F.least(reach / 2, F.lit(1.0))) + 0.001
+    met = asked.join(held, _CUBE).select("own_latitude", "own_longitude", "ids", km.alias("km"), within.alias("within"))
+    near = met.where("km <= within").select("own_latitude", "own_longitude", "km", F.explode("ids").alias("other"))
     nearest_first = Window.partitionBy("own_latitude", "own_longitude").orderBy("km", "other")
     best = near.withColumn("nth", F.row_number().over(nearest_first)).where(F.col("nth") <= k + 1)
     lists = best.groupBy(F.col("own_latitude").alias("latitude"), F.col("own_longitude").alias("longitude")).agg(
         F.array_sort(F.collect_list(F.struct("km", "other"))).alias("found")
     )
     others = F.slice(F.filter("found", lambda n: n["other"] != F.col("id")), 1, k)
-    return places.select("id", *_SPOT).join(lists, _SPOT).select("id", F.posexplode(others).alias("place", "n")).select(
+    return places.join(lists, _SPOT).select("id", F.posexplode(others).alias("place", "n")).select(
         "id", (F.col("place") + 1).alias("rank"), F.col("n.other").alias("neighbour_id"), F.col("n.km").alias("distance_km")
     )

@@ -50,9 +50,9 @@ def clean_records(bronze: DataFrame) -> DataFrame:
     return bronze.select(*[clean_column(f).alias(f) for f in SILVER_FIELDS])
 
 
-def payload(prefix: str = "") -> Column:
-    """The 16 raw source fields of a row as one struct; equal payloads compare equal with nulls equal."""
-    return F.struct(*[F.col(prefix + f).alias(f) for f in RAW_FIELDS])
+def payload(prefix: str = "", fields: tuple[str, ...] | list[str] = RAW_FIELDS) -> Column:
+    """The 16 raw source fields of a row (or some) as one struct; equal payloads compare equal with nulls equal."""
+    return F.struct(*[F.col(prefix + f).alias(f) for f in fields])
 
 
 def stamp_literal(stamp: datetime | None) -> Column:

@@ -90,7 +90,9 @@ def swapped_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_breweries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """For each current brewery with usable coordinates, the k nearest others and their distance."""
     usable = (F.col("latitude") != 0.0) & (F.col("longitude") != 0.0)
-    return nearest_places(current_state(spark, tables_dir).where(usable), k)
+    fields = ["id", "latitude", "longitude"]
+    current = current_rows(_bronze(spark, tables_dir), fields).select(*[silver_ops.clean_column(f).alias(f) for f in fields])
+    return nearest_places(current.where(usable), k)
 
 
 def duplicate_listing_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import os
 
+from malthouse.operators import neighbours
 from malthouse.operators import silver as silver_ops
-from malthouse.plans import history, layers, quality
+from malthouse.plans import history, layers, quality, reports
 
 
 def plan_text(df) -> str:
@@ -46,3 +47,15 @@ def test_first_and_last_seen_reads_two_columns(spark, sf001):
     text = plan_text(history.first_and_last_seen(spark, sf001))
     read_schema = text[text.index("ReadSchema"):].split("\n")[0]
     assert read_schema.split("struct<", 1)[1].count(":") == 2
+
+
+def test_nearest_breweries_reads_the_history_once_and_only_places(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(reports, "nearest_places", lambda places, k: seen.append(places) or neighbours.nearest_places(places, k))
+    result = plan_text(reports.nearest_breweries(spark, sf001))
+    assert "FileScan parquet" not in result
+    text = plan_text(seen[0])
+    assert text.count("FileScan parquet") == 1
+    read_schema = text[text.index("ReadSchema"):].split("\n")[0]
+    for unused in ("name", "website_url", "phone", "street", "city"):
+        assert unused + ":" not in read_schema
