@@ -42,7 +42,8 @@ def write_landed(batches: DataFrame, root: str) -> None:
     day than this one, the files left over are emptied to an array without records.
     """
     batches.sparkSession.dataSource.register(LandedFilesSource)
-    batches.select("feed", "ingest_date", "batch", "content").write.format("landed_files").mode("append").option("path", root).save()
+    rows = batches.select("feed", F.col("ingest_date").cast("date"), "batch", "content")
+    rows.write.format("landed_files").mode("append").option("path", root).save()
 
 
 def read_landed(spark: SparkSession, root: str, days: list[tuple[str, date]]) -> DataFrame:
