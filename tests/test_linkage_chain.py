@@ -1,6 +1,7 @@
 """Connected components settle on long chains, hubs and self links."""
 
 import random
+from pathlib import Path
 
 from malthouse.operators import linkage
 
@@ -22,3 +23,20 @@ def test_listings_sharing_phones_and_sites_in_a_chain_are_one_cluster(spark):
     rows = [(f"id{i:03}", f"555000{i // 2:04}", f"http://site{(i + 1) // 2}.test") for i in range(300)]
     found = linkage.duplicate_listing_clusters(spark.createDataFrame(rows, "id string, phone string, website_url string"))
     assert {(r.cluster_id, r.size) for r in found.collect()} == {("id000", 300)}
+
+
+def test_rounds_over_few_edges_do_not_write_a_file_for_each_shuffle_partition(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    files = lambda: set(folder.glob("rdd-*/part-*"))
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)], "a bigint, b bigint")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        old = files()
+        assert {r.component for r in linkage.components(edges).collect()} == {0}
+        assert len(files() - old) < 2 * 40  # the edges' own files, and one or two a round
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
